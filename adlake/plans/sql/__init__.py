@@ -3,7 +3,7 @@
 Each ``.sql`` file holds one query over the captured tables registered as
 views under their own names.  A query may use the lake views defined in
 ``lake_views.sql`` (``lake_impressions``, ``lake_clicks``,
-``advertising_rows``); ``reference_query`` prepends them as common table
+``advertising_rows``, ``advertising_table``, ``run_days``); ``reference_query`` prepends them as common table
 expressions, so the result is one self-contained statement.  Tests run them
 with DuckDB and compare with the Spark jobs.
 """
@@ -14,7 +14,7 @@ import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_LAKE_VIEWS = ("lake_impressions", "lake_clicks", "advertising_rows")
+_LAKE_VIEWS = ("lake_impressions", "lake_clicks", "advertising_rows", "advertising_table", "run_days")
 
 
 def _strip_comments(text: str) -> str:

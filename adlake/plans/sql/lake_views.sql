@@ -21,4 +21,11 @@ advertising_rows AS (
   SELECT i.ad_id, i.occurred_at AS impression_at, c.occurred_at AS click_at
   FROM lake_impressions i LEFT JOIN lake_clicks c
     ON i.ad_id = c.ad_id AND i.impression_id = c.impression_id
+),
+advertising_table AS (
+  SELECT ad_id, impression_at, click_at, CAST(year(impression_at) AS INTEGER) AS year, CAST(month(impression_at) AS INTEGER) AS month
+  FROM advertising_rows WHERE impression_at IS NOT NULL
+),
+run_days AS (
+  SELECT CAST(d AS DATE) AS d FROM unnest(generate_series(TIMESTAMP '2026-06-25', TIMESTAMP '2026-07-04', INTERVAL 1 DAY)) AS t(d)
 )
