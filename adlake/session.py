@@ -40,15 +40,16 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and drop its lineage.
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used where one computed input feeds several writes, so that a lost
-    executor re-reads the checkpoint instead of recomputing the whole plan.
+    Used where one computed input feeds several writes or counts: the plan
+    runs once, and a lost executor re-reads the written files instead of
+    recomputing the whole lineage.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark) + "/rdd")
-    return df.checkpoint(eager=True)
+    path = f"{shared_root(spark)}/adlake/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:

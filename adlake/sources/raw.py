@@ -24,6 +24,8 @@ from adlake.schemas import RAW_EVENT, RAW_PARTITIONS
 log = logging.getLogger(__name__)
 
 MAX_RECORDS_PER_FILE = 500_000
+# Instants written into raw lines keep microseconds and an explicit offset.
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _LEVELS = {"partition_0": "yyyy", "partition_1": "MM", "partition_2": "dd", "partition_3": "HH"}
 
 
@@ -55,6 +57,7 @@ def write_raw(
         .partitionBy(*RAW_PARTITIONS)
         .option("compression", "gzip")
         .option("maxRecordsPerFile", max_records_per_file)
+        .option("timestampFormat", TIME_FORMAT)
         .json(root)
     )
 
@@ -63,7 +66,7 @@ def read_raw(spark: SparkSession, root: str, kind: str, *, extra: StructType | N
     """Landed raw rows of ``kind``: fields as text, any ``extra`` columns, and the four folder levels as text."""
     fields = list(RAW_EVENT[kind].fields) + (list(extra.fields) if extra is not None else [])
     fields += [StructField(p, StringType(), True) for p in RAW_PARTITIONS]
-    return spark.read.schema(StructType(fields)).json(root)
+    return spark.read.schema(StructType(fields)).option("timestampFormat", TIME_FORMAT).json(root)
 
 
 def read_bare_hour_folders(spark: SparkSession, root: str, kind: str) -> DataFrame:
