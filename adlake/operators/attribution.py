@@ -6,11 +6,13 @@ gives n rows, an unclicked impression gives one row with a null
 ``click_at``, clicks on unknown impressions vanish, and a null
 ``impression_id`` never matches.
 
-Impressions without an ``impression_id`` cannot match anything, so they
-bypass the join: were they joined, every one of them would hash to the same
-shuffle partition.  Hot ``(ad_id, impression_id)`` keys are left to adaptive
-skew-join splitting; the join key includes the near-unique impression ID,
-so a popular ad alone does not skew it.
+An impression without an ``impression_id`` cannot match anything.  Joined
+on a plain null key, all of them would hash to one shuffle partition, so
+such rows get a surrogate key spread by a hash of the row, and the join
+also requires ``_keyed`` to be equal: every click is keyed, so a surrogate
+never matches a click.  Hot ``(ad_id, impression_id)`` keys are left to
+adaptive skew-join splitting; the key includes the near-unique impression
+ID, so a popular ad alone does not skew the join.
 """
 
 from __future__ import annotations
@@ -19,30 +21,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def attribute_clicks(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Advertising rows ``(ad_id, impression_at, click_at)`` from lake impressions and clicks."""
-    imp = impressions.select("ad_id", "impression_id", F.col("occurred_at").alias("impression_at"))
-    clk = clicks.where(F.col("impression_id").isNotNull()).select(
-        "ad_id", "impression_id", F.col("occurred_at").alias("click_at")
+def keyed_impressions(impressions: DataFrame) -> DataFrame:
+    """Impressions with a join key ``_key`` and ``_keyed`` (false for a null ``impression_id``)."""
+    surrogate = F.xxhash64(*[F.col(c) for c in impressions.columns]).cast("string")
+    return impressions.withColumn("_keyed", F.col("impression_id").isNotNull()).withColumn(
+        "_key", F.coalesce(F.col("impression_id"), surrogate)
     )
-    keyed = imp.where(F.col("impression_id").isNotNull())
-    unkeyed = imp.where(F.col("impression_id").isNull()).select(
-        "ad_id", "impression_at", F.lit(None).cast("timestamp").alias("click_at")
+
+
+def keyed_clicks(clicks: DataFrame) -> DataFrame:
+    """Clicks with a join key; a click without an ``impression_id`` can never match."""
+    return clicks.where(F.col("impression_id").isNotNull()).withColumn("_keyed", F.lit(True)).withColumn(
+        "_key", F.col("impression_id")
     )
-    joined = keyed.join(clk, ["ad_id", "impression_id"], "left").select("ad_id", "impression_at", "click_at")
-    return joined.unionByName(unkeyed)
+
+
+def attribute_clicks(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Advertising rows ``(ad_id, impression_at, click_at)`` from lake impressions and clicks."""
+    imp = keyed_impressions(impressions).select("ad_id", "_key", "_keyed", F.col("occurred_at").alias("impression_at"))
+    clk = keyed_clicks(clicks).select("ad_id", "_key", "_keyed", F.col("occurred_at").alias("click_at"))
+    return imp.join(clk, ["ad_id", "_key", "_keyed"], "left").select("ad_id", "impression_at", "click_at")
 
 
 def click_tallies(clicks: DataFrame) -> DataFrame:
-    """Clicks per ``(ad_id, impression_id)``: with a readable time (``timed``) and without (``untimed``).
+    """Clicks per join key: with a readable time (``timed``) and without (``untimed``).
 
     Partial aggregation collapses repeated clicks before the shuffle, so the
     traffic aggregate joins impressions against one row per key instead of
     multiplying repeated rows.
     """
     return (
-        clicks.where(F.col("impression_id").isNotNull())
-        .groupBy("ad_id", "impression_id")
+        keyed_clicks(clicks)
+        .groupBy("ad_id", "_key", "_keyed")
         .agg(
             F.count("occurred_at").alias("timed"),
             F.count_if(F.col("occurred_at").isNull()).alias("untimed"),

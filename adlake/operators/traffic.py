@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlake.functions.times import day_text
-from adlake.operators.attribution import click_tallies
+from adlake.operators.attribution import click_tallies, keyed_impressions
 
 
 def day_slice(
@@ -89,16 +89,10 @@ def ad_traffic_from_lake(impressions: DataFrame, clicks: DataFrame, *, keep_one_
     key, so an impression row with ``t`` timed and ``u`` untimed clicks gives
     ``t`` clicks and ``u`` (or 1 when it has no click at all) unclicked rows.
     """
-    imp = impressions.where(F.col("occurred_at").isNotNull()).select(
-        "ad_id", "impression_id", day_text("occurred_at").alias("day")
-    )
-    tallies = click_tallies(clicks)
-    # A null impression_id never matches; keep those rows out of the join's shuffle.
-    joined = (
-        imp.where(F.col("impression_id").isNotNull())
-        .join(tallies, ["ad_id", "impression_id"], "left")
-        .unionByName(imp.where(F.col("impression_id").isNull()), allowMissingColumns=True)
+    imp = keyed_impressions(impressions.where(F.col("occurred_at").isNotNull())).select(
+        "ad_id", "_key", "_keyed", day_text("occurred_at").alias("day")
     )
+    joined = imp.join(click_tallies(clicks), ["ad_id", "_key", "_keyed"], "left")
     timed = F.coalesce(F.col("timed"), F.lit(0))
     untimed = F.coalesce(F.col("untimed"), F.lit(0))
     unclicked = F.when(timed + untimed == 0, F.lit(1)).otherwise(untimed)
