@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from adlake.plans import metric_reports, quality_reports, traffic_reports
+from adlake.plans import metric_jobs, metric_reports, quality_reports, traffic_reports
 from tests.compare import assert_same, rows_of
 from tests.reference import expected
 
@@ -25,6 +25,8 @@ CASES = [
     (metric_reports.stored_metric_alarms, "stored_metric_alarms"),
     (quality_reports.lake_constraint_violations, "lake_constraint_violations"),
     (quality_reports.raw_versus_lake, "raw_versus_lake"),
+    (metric_reports.raw_ingest_alarms, "raw_ingest_alarms"),
+    (metric_jobs.published_results, "published_results"),
 ]
 
 
