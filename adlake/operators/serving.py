@@ -43,21 +43,31 @@ def parse_lookups(requests: DataFrame) -> DataFrame:
     end = F.when(F.col("end").isNull(), today).otherwise(_day(F.col("end")))
     page = _day(F.col("page"))
     lim = F.when(F.col("limit").rlike(LIMIT_PATTERN), F.col("limit").try_cast("bigint"))
-    valid = (
-        canonical_lookup_id("ad_id").isNotNull()
-        & start.isNotNull()
-        & end.isNotNull()
-        & (F.col("page").isNull() | page.isNotNull())
-        & (F.col("limit").isNull() | lim.isNotNull())
-        & (start <= end)
-    )
-    return requests.select(
+    parsed = requests.select(
         "request_id",
         canonical_lookup_id("ad_id").alias("_ad"),
-        F.date_format(start, "yyyy-MM-dd").alias("_start"),
-        F.date_format(end, "yyyy-MM-dd").alias("_end"),
+        start.alias("_start_day"),
+        end.alias("_end_day"),
+        (F.col("page").isNull() | page.isNotNull()).alias("_page_ok"),
+        (F.col("limit").isNull() | lim.isNotNull()).alias("_limit_ok"),
         F.date_format(page, "yyyy-MM-dd").alias("_after"),
         F.when(lim > 0, lim).alias("_limit"),
+    )
+    valid = (
+        F.col("_ad").isNotNull()
+        & F.col("_start_day").isNotNull()
+        & F.col("_end_day").isNotNull()
+        & F.col("_page_ok")
+        & F.col("_limit_ok")
+        & (F.col("_start_day") <= F.col("_end_day"))
+    )
+    return parsed.select(
+        "request_id",
+        "_ad",
+        F.date_format("_start_day", "yyyy-MM-dd").alias("_start"),
+        F.date_format("_end_day", "yyyy-MM-dd").alias("_end"),
+        "_after",
+        "_limit",
         F.coalesce(valid, F.lit(False)).alias("_valid"),
     )
 
@@ -82,7 +92,13 @@ def traffic_pages(traffic: DataFrame, requests: DataFrame) -> DataFrame:
     """
     parsed = parse_lookups(requests)
     per_ad = days_per_ad(traffic).withColumnRenamed("ad_id", "_ad")
-    joined = parsed.join(per_ad, "_ad", "left")
+    # Invalid requests need no stored days; keeping them out of the join keeps their null keys
+    # out of a single shuffle partition.
+    joined = (
+        parsed.where("_valid")
+        .join(per_ad, "_ad", "left")
+        .unionByName(parsed.where("NOT _valid"), allowMissingColumns=True)
+    )
     in_range = F.filter(
         F.coalesce(F.col("_days"), F.array().cast("array<struct<day:string,impressions:bigint,clicks:bigint>>")),
         lambda d: (d["day"] >= F.col("_start"))
