@@ -8,7 +8,7 @@ end marker out of place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlake.functions.ids import is_uuid
@@ -32,14 +32,33 @@ BAD_ID = "bad_id"
 BAD_TIME = "bad_time"
 
 
-def body_object(body: Column) -> Column:
-    """``map<string, variant>`` of a body that is exactly one JSON object, else null."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), F.lit(_END_MARK_JSON), F.lit("]")))
-    parts = F.try_variant_get(wrapped, "$", "array<variant>")
+def with_json_object(df: DataFrame, text: str, out: str) -> DataFrame:
+    """``df`` plus ``out``: ``map<string, variant>`` of ``text`` when it is exactly one JSON object.
+
+    The text is parsed once, into a column of its own; the object is then
+    taken from that column, so no expression repeats the parse.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), F.lit(_END_MARK_JSON), F.lit("]")))
+    parts = F.col("_json_parts")
     complete = (F.array_size(parts) == 2) & (
         F.try_variant_get(F.try_element_at(parts, F.lit(2)), "$", "string") == F.lit(END_MARK)
     )
-    return F.when(complete, F.try_variant_get(F.try_element_at(parts, F.lit(1)), "$", "map<string,variant>"))
+    obj = F.when(complete, F.try_variant_get(F.try_element_at(parts, F.lit(1)), "$", "map<string,variant>"))
+    return (
+        df.withColumn("_json_parts", F.try_variant_get(wrapped, "$", "array<variant>"))
+        .withColumn(out, obj)
+        .drop("_json_parts")
+    )
+
+
+def rows_where(condition: Column, row: Column) -> Column:
+    """A generator input holding ``row`` once when ``condition`` holds, else nothing.
+
+    Dropping rows through a generator rather than a filter keeps the
+    optimizer from pushing the condition below the projection that parses
+    the JSON, which would repeat the parse inside the condition.
+    """
+    return F.when(F.coalesce(condition, F.lit(False)), F.array(row))
 
 
 def events_under(obj: Column, key: Column) -> Column:

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from adlake.functions.capture_json import (
     ALL_FIELDS,
     as_object,
-    body_object,
     event_error,
     events_under,
     field_text,
+    rows_where,
     value_kind,
+    with_json_object,
 )
 from adlake.schemas import EVENT_FIELDS
 
@@ -31,9 +32,8 @@ MAX_EVENTS = 500
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Add ``_obj`` (the body object), ``_events``, ``event_count`` and ``batch_valid``."""
-    obj = body_object(F.col("body"))
     return (
-        requests.withColumn("_obj", obj)
+        with_json_object(requests, "body", "_obj")
         .withColumn("_events", events_under(F.col("_obj"), F.col("kind")))
         .withColumn("event_count", F.array_size("_events").cast("int"))
         .withColumn(
@@ -53,8 +53,10 @@ def validate_batches(requests: DataFrame) -> DataFrame:
     return parse_requests(requests).select("request_id", "kind", "batch_valid", "event_count")
 
 
-def _exploded(parsed: DataFrame, *keep: str) -> DataFrame:
-    return parsed.select(*keep, "kind", F.posexplode("_events").alias("pos", "_event")).withColumn(
+def _exploded(parsed: DataFrame, *keep: str, valid_only: bool = False) -> DataFrame:
+    """One row per event; with ``valid_only`` only events of valid batches."""
+    events = F.when(F.col("batch_valid"), F.col("_events")) if valid_only else F.col("_events")
+    return parsed.select(*keep, "kind", F.posexplode(events).alias("pos", "_event")).withColumn(
         "pos", F.col("pos").cast("int")
     )
 
@@ -73,7 +75,7 @@ def unpack_batches(requests: DataFrame) -> DataFrame:
 
 def validate_events(requests: DataFrame) -> DataFrame:
     """Every event of every valid batch with ``valid`` and an ``error_code`` reason."""
-    ev = _exploded(parse_requests(requests).where("batch_valid"), "request_id")
+    ev = _exploded(parse_requests(requests), "request_id", valid_only=True)
     code = event_error(F.col("_event"), F.col("kind"))
     return ev.select("request_id", "pos", code.isNull().alias("valid"), code.alias("error_code"))
 
@@ -85,7 +87,7 @@ def checked_events(requests: DataFrame, kind: str | None = None) -> DataFrame:
     requests to one endpoint.
     """
     src = requests if kind is None else requests.where(F.col("kind") == kind)
-    ev = _exploded(parse_requests(src).where("batch_valid"), "request_id", "received_at")
+    ev = _exploded(parse_requests(src), "request_id", "received_at", valid_only=True)
     ev = ev.withColumn("_o", as_object(F.col("_event")))
     return ev.select(
         "kind",
@@ -106,20 +108,16 @@ def accepted_events(checked: DataFrame, kind: str) -> DataFrame:
 
 def capture_results(requests: DataFrame) -> DataFrame:
     """Per valid batch: events, accepted, failed count and refused positions (ascending)."""
-    parsed = parse_requests(requests).where("batch_valid")
+    parsed = parse_requests(requests)
     codes = F.transform("_events", lambda e, i: F.when(event_error(e, F.col("kind")).isNotNull(), i))
-    failed = F.filter(codes, lambda p: p.isNotNull())
-    return parsed.select(
-        "request_id",
+    failed = F.filter(codes, lambda p: p.isNotNull()).cast("array<int>")
+    result = F.struct(
         F.col("event_count").alias("events"),
-        failed.cast("array<int>").alias("failed_positions"),
-    ).select(
-        "request_id",
-        "events",
-        (F.col("events") - F.array_size("failed_positions")).cast("int").alias("accepted"),
-        F.array_size("failed_positions").cast("int").alias("failed_count"),
-        "failed_positions",
+        (F.col("event_count") - F.array_size(failed)).cast("int").alias("accepted"),
+        F.array_size(failed).cast("int").alias("failed_count"),
+        failed.alias("failed_positions"),
     )
+    return parsed.select("request_id", F.inline(rows_where(F.col("batch_valid"), result)))
 
 
 def infer_event_schema(requests: DataFrame) -> DataFrame:

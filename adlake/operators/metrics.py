@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlake.functions.capture_json import body_object
+from adlake.functions.capture_json import rows_where, with_json_object
 from adlake.functions.ids import utf8_length
 from adlake.functions.times import lake_time, metric_time, minute_start, period_start
 
@@ -51,13 +51,11 @@ def decode_records(records: DataFrame) -> DataFrame:
     are strings, ``value`` a number and ``at`` a readable metric time.  JSON
     null counts as absent; other keys are ignored.
     """
-    obj = body_object(F.col("data"))
-
     def field(k: str) -> Column:
         v = F.try_element_at(F.col("_obj"), F.lit(k))
         return F.when(v.isNotNull() & ~F.is_variant_null(v), v)
 
-    dec = records.withColumn("_obj", obj).select(
+    dec = with_json_object(records, "data", "_obj").select(
         "*",
         field("namespace").alias("_ns"),
         field("name").alias("_nm"),
@@ -84,9 +82,8 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 def decode_metrics(records: DataFrame) -> DataFrame:
     """Well-formed delivered records as metric points; malformed ones are dropped."""
-    return decode_records(records).where("well_formed").select(
-        "batch_id", "pos", "record_id", "namespace", "name", "at", "value"
-    )
+    point = F.struct("batch_id", "pos", "record_id", "namespace", "name", "at", "value")
+    return decode_records(records).select(F.inline(rows_where(F.col("well_formed"), point)))
 
 
 def delivery_results(decoded: DataFrame, outcomes: DataFrame) -> DataFrame:
