@@ -53,3 +53,19 @@ def raw_lake_by_arrival_day(raw_by_kind: dict[str, DataFrame]) -> DataFrame:
             .select(F.lit(kind).alias("kind"), "*")
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def reconcile(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows whose count differs between two stores: ``(side, *columns, count)``.
+
+    ``side`` is ``left`` or ``right`` and ``count`` how many more copies that
+    side holds, so duplicates show as well as missing rows.  Equal to
+    ``exceptAll`` in both directions, computed with one aggregation.
+    """
+    diff = multiset_counts({"left": left, "right": right}, columns)
+    surplus = F.col("left_count") - F.col("right_count")
+    return diff.select(
+        F.when(surplus > 0, F.lit("left")).otherwise(F.lit("right")).alias("side"),
+        *columns,
+        F.abs(surplus).alias("count"),
+    )

@@ -119,3 +119,24 @@ def traffic_pages(traffic: DataFrame, requests: DataFrame) -> DataFrame:
         F.when(F.col("_valid"), nxt).alias("next"),
         F.when(F.col("_valid"), F.col("_page")).alias("days"),
     )
+
+
+def traffic_range(traffic: DataFrame, ad_id: str, start: str, end: str) -> DataFrame:
+    """One ad's stored days with ``start <= day <= end`` (``yyyy-MM-dd`` texts)."""
+    return traffic.where((F.col("ad_id") == ad_id) & F.col("day").between(start, end))
+
+
+def traffic_page(
+    traffic: DataFrame, ad_id: str, start: str, end: str, after: str | None = None, limit: int | None = None
+) -> DataFrame:
+    """One keyset page for one ad: days after the cursor ``after``, ascending, at most ``limit``.
+
+    A limit of zero or less, or none, returns every remaining day.  With a
+    limit the planner takes the first rows per task and merges them
+    (top-k), instead of sorting the whole range.
+    """
+    rows = traffic_range(traffic, ad_id, start, end)
+    if after is not None:
+        rows = rows.where(F.col("day") > after)
+    rows = rows.orderBy("day")
+    return rows.limit(limit) if limit is not None and limit > 0 else rows

@@ -110,3 +110,22 @@ def daily_ctr(traffic: DataFrame) -> DataFrame:
     """
     rate: Column = F.try_divide(F.col("clicks").cast("double"), (F.col("impressions") + F.col("clicks")).cast("double"))
     return traffic.withColumn("clickthrough_rate", rate)
+
+
+def daily_unclicked(flagged: DataFrame) -> DataFrame:
+    """Unclicked advertising rows per ``(ad_id, day)``, as ``impressions``."""
+    return flagged.where(~F.col("clicked")).groupBy("ad_id", "day").agg(F.count(F.lit(1)).alias("impressions"))
+
+
+def daily_clicked(flagged: DataFrame) -> DataFrame:
+    """Clicked advertising rows per ``(ad_id, day)``, as ``clicks``, on the impression's day."""
+    return flagged.where(F.col("clicked")).groupBy("ad_id", "day").agg(F.count(F.lit(1)).alias("clicks"))
+
+
+def join_daily_counts(unclicked: DataFrame, clicked: DataFrame) -> DataFrame:
+    """Inner join of the two daily counts: ad-days with only one side drop out.
+
+    ``ad_traffic`` computes the same in a single aggregate; this form states
+    the rule in two aggregates and a join.
+    """
+    return unclicked.join(clicked, ["ad_id", "day"], "inner").select("ad_id", "day", "impressions", "clicks")

@@ -16,13 +16,41 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampType
 
 from adlake.operators.metrics import LIVE_NAMESPACE, realtime_ctr
-from adlake.schemas import METRIC
+from adlake.schemas import EVENT_FIELDS, METRIC
 
 COUNTER_NAMES = {"impressions": "Impressions", "clicks": "Clicks"}
 
 
+def read_event_stream(
+    spark: SparkSession, path: str, kind: str, *, fmt: str = "json", max_files_per_trigger: int = 1_000
+) -> DataFrame:
+    """A stream of raw events of ``kind`` with typed text fields and an arrival time.
+
+    ``arrived_at`` comes from the source when it carries one; otherwise the
+    time the micro-batch reads the row stands in for it.
+    """
+    fields = [StructField(f, StringType()) for f in EVENT_FIELDS[kind]]
+    extra = [StructField("arrived_at", TimestampType()), StructField("heartbeat", BooleanType())]
+    stream = (
+        spark.readStream.schema(StructType(fields + extra))
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .format(fmt)
+        .load(path)
+    )
+    return stream.withColumn("arrived_at", F.coalesce(F.col("arrived_at"), F.current_timestamp()))
+
+
+def union_metrics(*streams: DataFrame) -> DataFrame:
+    """Several metric streams as one: a ``UNION ALL`` by column name."""
+    out = streams[0]
+    for s in streams[1:]:
+        out = out.unionByName(s)
+    return out
+
+
 def with_heartbeat(events: DataFrame) -> DataFrame:
     """``events`` with a ``heartbeat`` flag (false when the stream has none)."""
     if "heartbeat" in events.columns:
