@@ -124,3 +124,25 @@ def test_decode_metrics_rules(spark):
                                "batch_id long, pos int, record_id string, data string")
     got = {r.pos: (r.at, r.value) for r in decode_metrics(df).collect()}
     assert got == {0: (dt.datetime(2026, 6, 25, 0, 10), 3.0), 1: (dt.datetime(2026, 6, 25, 0, 10), 1.5), 2: (None, None)}
+
+
+def test_approximate_p95_within_rank_bound(spark, sf001):
+    import math
+    from collections import defaultdict
+
+    from adlake.plans.metric_reports import latency_p95_approx
+
+    pts = spark.read.parquet(f"{sf001}/metric_points.parquet").where(F.col("name").isin("Latency", "Duration"))
+    groups = defaultdict(list)
+    for r in pts.select("namespace", "name", F.to_json("dimensions").alias("d"),
+                        F.date_trunc("minute", "at").alias("m"), "value").collect():
+        groups[(r.namespace, r.name, r.d, r.m)].append(r.value)
+    got = latency_p95_approx(spark, sf001).select(
+        "namespace", "name", F.to_json("dimensions").alias("d"), "period_start", "value").collect()
+    assert len(got) == len(groups)
+    for r in got:
+        vals = sorted(groups[(r.namespace, r.name, r.d, r.period_start)])
+        n = len(vals)
+        ranks = [i + 1 for i, v in enumerate(vals) if v == r.value]
+        assert ranks and any(abs(k - 0.95 * n) <= 0.01 * n + 1 for k in ranks), (r, n)
+        assert not math.isnan(r.value)
