@@ -6,9 +6,10 @@ arrival hour in UTC, as four levels ``partition_0`` .. ``partition_3``
 that batch readers, streaming readers and the catalog all discover them.
 Gzip files cannot be split, so each file is bounded by a record count.
 
-Landing range-partitions rows by arrival time first: each task then covers a
-contiguous stretch of time and writes to few hour folders, and a crowded
-hour is spread over several tasks instead of one.
+Landing rebalances rows by hour folder first (Spark's ``REBALANCE`` hint):
+adaptive execution sizes the write tasks to the advisory partition size,
+splits a crowded hour over several tasks and merges quiet ones, so each
+task writes few, reasonably sized files.
 """
 
 from __future__ import annotations
@@ -47,12 +48,10 @@ def write_raw(
     ``fields`` are written as text; ``extra`` columns (such as a capture
     request and position) are written alongside them.
     """
-    spark = events.sparkSession
     cols = [F.col(f).cast("string").alias(f) for f in fields] + [F.col(c) for c in (extra or [])]
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        events.repartitionByRange(n, "arrived_at")
-        .select(*cols, *arrival_folders())
+        events.select(*cols, *arrival_folders())
+        .hint("rebalance", *RAW_PARTITIONS)
         .write.mode("append")
         .partitionBy(*RAW_PARTITIONS)
         .option("compression", "gzip")

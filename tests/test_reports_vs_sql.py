@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from adlake.plans import metric_jobs, metric_reports, quality_reports, traffic_reports
+from adlake.plans import capture_reports, metric_jobs, metric_reports, quality_reports, traffic_reports
 from tests.compare import assert_same, rows_of
 from tests.reference import expected
 
@@ -27,6 +27,12 @@ CASES = [
     (quality_reports.raw_versus_lake, "raw_versus_lake"),
     (metric_reports.raw_ingest_alarms, "raw_ingest_alarms"),
     (metric_jobs.published_results, "published_results"),
+    (capture_reports.batch_checks, "capture_batch_checks"),
+    (capture_reports.event_checks, "capture_event_checks"),
+    (capture_reports.batch_results, "capture_batch_results"),
+    (capture_reports.unpacked_events, "unpacked_events"),
+    (capture_reports.event_schema, "event_schema"),
+    (quality_reports.traffic_lookups, "traffic_lookups"),
 ]
 
 
