@@ -3,9 +3,9 @@
 A month rebuild reads the month's impressions from that month's arrival
 partition *and every later one* (late arrivals), pairs them with all lake
 clicks, and replaces only that month's partition (dynamic partition
-overwrite), so a rerun gives the same table.  The original all-history
-append, which stamps everything with the run's month and duplicates rows on
-every run, is kept as a separate job for comparison.
+overwrite), so a rerun gives the same table.  The all-history append, which
+stamps everything with the run's month and duplicates rows on every run, is
+kept as a separate job to show that duplication.
 """
 
 from __future__ import annotations

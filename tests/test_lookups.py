@@ -37,6 +37,7 @@ def test_lookups_match_rules(spark, scale):
 
 
 def test_pages_concatenate_to_range(spark):
+    # A made-up ad and stored days for the test.
     ad = "b5b4094c-7081-1825-d459-4e6a5a227e49"
     store = spark.createDataFrame(
         [(ad, f"2019-06-{d:02d}", d, 1) for d in range(1, 11)], "ad_id string, day string, impressions long, clicks long"
