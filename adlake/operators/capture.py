@@ -12,6 +12,8 @@ so no step shuffles.  The same functions serve batch and streaming input.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ from adlake.schemas import EVENT_FIELDS
 
 MAX_EVENTS = 500
 
+log = logging.getLogger(__name__)
+
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Add ``_obj`` (the body object), ``_events``, ``event_count`` and ``batch_valid``."""
@@ -143,3 +147,28 @@ def infer_event_schema(requests: DataFrame) -> DataFrame:
         ((F.col("events_with_field") < F.col("_events")) | (F.col("_nulls") > 0)).alias("nullable"),
         "events_with_field",
     )
+
+
+def merge_known_fields(inferred: DataFrame, known: DataFrame) -> DataFrame:
+    """Merge a fresh schema inference into the known one.
+
+    New fields are added; a known field no event holds any more is kept, as
+    nullable with zero events, and logged.  JSON kinds seen before or now are
+    both kept.  Both inputs are one row per ``(kind, field)``, so the join and
+    the logged list are bounded by the number of field names.
+    """
+    k = known.select(
+        "kind", "field", F.col("json_types").alias("_kt"), F.col("nullable").alias("_kn")
+    )
+    merged = inferred.join(k, ["kind", "field"], "full")
+    gone = merged.where(F.col("events_with_field").isNull()).select("kind", "field").collect()
+    for row in gone:
+        log.warning("field %s of %s events no longer appears; kept in the schema", row.field, row.kind)
+    return merged.select(
+        "kind",
+        "field",
+        F.array_sort(F.array_union(F.coalesce("json_types", F.array().cast("array<string>")),
+                                   F.coalesce("_kt", F.array().cast("array<string>")))).alias("json_types"),
+        F.when(F.col("events_with_field").isNull(), F.lit(True)).otherwise(F.col("nullable")).alias("nullable"),
+        F.coalesce("events_with_field", F.lit(0).cast("bigint")).alias("events_with_field"),
+    )

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from adlake.operators.lake_mapping import to_lake
@@ -64,22 +65,33 @@ def land_raw(events: DataFrame, paths: LakePaths, kind: str) -> None:
     write_raw(events, paths.raw(kind), EVENT_FIELDS[kind])
 
 
-def etl_incremental(spark: SparkSession, kind: str, paths: LakePaths) -> None:
-    """Load raw files no earlier run committed into the lake, then stop."""
+def start_etl(
+    spark: SparkSession,
+    kind: str,
+    paths: LakePaths,
+    *,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start the raw-to-lake stream of ``kind``: ``availableNow`` unless a processing-time trigger is given."""
     stream = (
         spark.readStream.schema(RAW_EVENT_WITH_PARTITIONS[kind])
-        .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
         .json(paths.raw(kind))
     )
-    query = (
+    writer = (
         to_lake(stream, kind)
         .writeStream.format("orc")
         .partitionBy("year", "month")
         .option("checkpointLocation", paths.checkpoint(f"etl_{kind}"))
-        .trigger(availableNow=True)
-        .start(paths.lake(kind))
     )
-    query.awaitTermination()
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start(paths.lake(kind))
+
+
+def etl_incremental(spark: SparkSession, kind: str, paths: LakePaths) -> None:
+    """Load raw files no earlier run committed into the lake, then stop."""
+    start_etl(spark, kind, paths).awaitTermination()
 
 
 def crawl_raw(spark: SparkSession, paths: LakePaths, database: str = LAKE_DATABASE) -> None:

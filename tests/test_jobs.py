@@ -75,3 +75,33 @@ def test_month_rebuild_is_rerun_safe(spark, sf001):
     once = rows_of(read_advertising(spark, paths.advertising))
     rebuild_month(spark, paths, *months[0])
     assert rows_of(read_advertising(spark, paths.advertising)) == once
+
+
+def test_incremental_load_stopped_midway_resumes_exactly_once(spark):
+    import time
+
+    from adlake.plans.lake_jobs import start_etl
+
+    paths = LakePaths(run_folder(spark, "test-etl-stop"))
+    src = _sample(spark)
+    for b in (1, 2, 3, 4):
+        land_raw(src.where(F.col("batch_id") == b), paths, "impressions")
+    q = start_etl(spark, "impressions", paths, max_files_per_trigger=1, processing_time="1 second")
+    deadline = time.time() + 120
+    while not any(p["numInputRows"] > 0 for p in q.recentProgress) and time.time() < deadline:
+        time.sleep(0.5)
+    q.stop()
+    partial = read_lake(spark, paths.lake("impressions"), "impressions").count()
+    assert 0 < partial < src.count()
+    etl_incremental(spark, "impressions", paths)
+    assert_same(rows_of(read_lake(spark, paths.lake("impressions"), "impressions")), rows_of(to_lake(src, "impressions")))
+
+
+def test_schema_merge_keeps_vanished_fields(spark):
+    from adlake.operators.capture import merge_known_fields
+
+    schema = "kind string, field string, json_types array<string>, nullable boolean, events_with_field long"
+    known = spark.createDataFrame([("clicks", "ad_id", ["string"], False, 5), ("clicks", "source", ["string"], True, 1)], schema)
+    new = spark.createDataFrame([("clicks", "ad_id", ["number", "string"], False, 7), ("clicks", "extra", [], True, 2)], schema)
+    got = {r.field: (tuple(r.json_types), r.nullable, r.events_with_field) for r in merge_known_fields(new, known).collect()}
+    assert got == {"ad_id": (("number", "string"), False, 7), "extra": ((), True, 2), "source": (("string",), True, 0)}
