@@ -114,10 +114,12 @@ def load_table(
     sliced: DataFrame,
     *,
     staged: bool = False,
-    on_violation: str = "set_aside",
+    on_violation: str = "fail",
 ) -> DataFrame:
     """Check and append sliced rows (with ``load_day`` and an optional ``_refused`` reason).
 
+    ``on_violation`` is ``fail`` (raise before writing anything) or
+    ``set_aside`` (load the other rows, keep refused ones with their reason).
     Returns ``(table_name, day, loaded, set_aside)`` per load day with rows.
     """
     rules = WAREHOUSE_RULES[name]
@@ -151,20 +153,28 @@ def _source(spark: SparkSession, paths: LakePaths, source: str) -> DataFrame:
     return read_lake(spark, paths.lake(source), source)
 
 
-def load_one(spark: SparkSession, paths: LakePaths, name: str, days: list[dt.date]) -> DataFrame:
-    """Run one table's load for all ``days``; returns its per-day counts."""
+def load_one(
+    spark: SparkSession, paths: LakePaths, name: str, days: list[dt.date], on_violation: str = "set_aside"
+) -> DataFrame:
+    """Run one table's load for all ``days``; returns its per-day counts.
+
+    The scheduled loads set refused rows aside; pass ``on_violation="fail"``
+    to stop instead.
+    """
     if name in STAGED:
         source, ts = STAGED[name]
-        return load_table(spark, paths, name, half_open_slices(_source(spark, paths, source), ts, days), staged=True)
+        sliced = half_open_slices(_source(spark, paths, source), ts, days)
+        return load_table(spark, paths, name, sliced, staged=True, on_violation=on_violation)
     if name in DIRECT:
         source, ts = DIRECT[name]
-        return load_table(spark, paths, name, closed_slices(_source(spark, paths, source), ts, days))
+        sliced = closed_slices(_source(spark, paths, source), ts, days)
+        return load_table(spark, paths, name, sliced, on_violation=on_violation)
     kind = RAW[name]
     raw = raw_text_slices(read_raw(spark, paths.raw(kind), kind), days)
     timed = raw.withColumn("occurred_at", lake_time("occurred_at")).withColumn(
         "_refused", F.when(F.col("occurred_at").isNull(), F.lit("bad_time"))
     )
-    return load_table(spark, paths, name, timed)
+    return load_table(spark, paths, name, timed, on_violation=on_violation)
 
 
 def load_all(spark: SparkSession, paths: LakePaths, days: list[dt.date]) -> DataFrame:

@@ -20,8 +20,15 @@ from adlake.sources.raw import MAX_RECORDS_PER_FILE, TIME_FORMAT, arrival_folder
 from adlake.sources.tables import read_table
 
 
-def start_capture(requests: DataFrame, raw_root: str, checkpoint_root: str) -> list[StreamingQuery]:
-    """Start one landing query per kind over a stream of posted requests."""
+def start_capture(
+    requests: DataFrame, raw_root: str, checkpoint_root: str, *, flush_seconds: int | None = None
+) -> list[StreamingQuery]:
+    """Start one landing query per kind over a stream of posted requests.
+
+    By default each query lands what is available and stops; with
+    ``flush_seconds`` it keeps running and lands a batch every so often
+    (900 seconds buffers like a delivery stream), files bounded by record count.
+    """
     checked = capture.checked_events(requests)
     queries = []
     for kind in KINDS:
@@ -35,7 +42,7 @@ def start_capture(requests: DataFrame, raw_root: str, checkpoint_root: str) -> l
             .option("timestampFormat", TIME_FORMAT)
             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
             .option("checkpointLocation", f"{checkpoint_root}/{kind}")
-            .trigger(availableNow=True)
+            .trigger(**({"processingTime": f"{flush_seconds} seconds"} if flush_seconds else {"availableNow": True}))
             .start(f"{raw_root}/{kind}")
         )
     return queries

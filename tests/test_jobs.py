@@ -105,3 +105,23 @@ def test_schema_merge_keeps_vanished_fields(spark):
     new = spark.createDataFrame([("clicks", "ad_id", ["number", "string"], False, 7), ("clicks", "extra", [], True, 2)], schema)
     got = {r.field: (tuple(r.json_types), r.nullable, r.events_with_field) for r in merge_known_fields(new, known).collect()}
     assert got == {"ad_id": (("number", "string"), False, 7), "extra": ((), True, 2), "source": (("string",), True, 0)}
+
+
+def test_load_fails_before_writing_on_violations(spark):
+    import pytest
+
+    from adlake.operators.constraints import ConstraintViolation
+    from adlake.plans.warehouse_load import load_table
+
+    paths = LakePaths(run_folder(spark, "test-wh-fail"))
+    day = dt.date(2026, 6, 30)
+    # Made-up lake rows for the test: one lacks its impression ID, which the table requires.
+    rows = spark.createDataFrame(
+        [("a", "X", dt.datetime(2026, 6, 30, 1), day), (None, "X", dt.datetime(2026, 6, 30, 2), day)],
+        "impression_id string, ad_id string, occurred_at timestamp, load_day date",
+    )
+    with pytest.raises(ConstraintViolation):
+        load_table(spark, paths, "impressions_spectrum", rows)
+    counts = load_table(spark, paths, "impressions_spectrum", rows, on_violation="set_aside").collect()
+    assert [(r.loaded, r.set_aside) for r in counts] == [(1, 1)]
+    assert spark.table("warehouse.impressions_spectrum").count() == 1
