@@ -34,8 +34,6 @@ def shared_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_root(spark) + "/rdd")
     return f"{shared_root(spark)}/adlake/{label}-{uuid.uuid4().hex[:12]}"
 
 
