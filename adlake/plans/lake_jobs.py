@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from adlake.operators.lake_mapping import to_lake
 from adlake.plans.inputs import raw_rows
 from adlake.schemas import EVENT_FIELDS, KINDS, LAKE, RAW_EVENT_WITH_PARTITIONS, RAW_PARTITIONS
-from adlake.session import run_folder
+from adlake.session import cut_lineage, run_folder
 from adlake.sources.catalog import register_external_table
 from adlake.sources.lake import read_lake
 from adlake.sources.raw import infer_raw_schema, read_raw, write_raw
@@ -146,7 +146,7 @@ def crawled_partitions(spark: SparkSession, tables: str) -> DataFrame:
         .select(F.lit(table).alias("table_name"), *RAW_PARTITIONS, "rows")
         for table in RAW_TABLES.values()
     ]
-    return parts[0].unionByName(parts[1])
+    return cut_lineage(parts[0].unionByName(parts[1]))
 
 
 def _etl_twice(spark: SparkSession, tables: str, kind: str) -> DataFrame:
@@ -171,10 +171,10 @@ def registered_lake_partitions(spark: SparkSession, tables: str) -> DataFrame:
     """Load the lake, register it in the catalog and count rows per partition with SQL."""
     paths = build_lake(spark, tables, "register-lake")
     register_lake(spark, paths)
-    return spark.sql(
+    return cut_lineage(spark.sql(
         f"""
         SELECT 'impressions' AS table_name, year, month, count(*) AS rows FROM {LAKE_DATABASE}.impressions GROUP BY year, month
         UNION ALL
         SELECT 'clicks' AS table_name, year, month, count(*) AS rows FROM {LAKE_DATABASE}.clicks GROUP BY year, month
         """
-    )
+    ))

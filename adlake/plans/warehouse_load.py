@@ -147,6 +147,11 @@ def load_table(
     ).select(F.lit(name).alias("table_name"), F.col("load_day").alias("day"), "loaded", "set_aside")
 
 
+def read_warehouse(spark: SparkSession, paths: LakePaths, name: str) -> DataFrame:
+    """Rows of a warehouse table, read from its folder (unaffected by later catalog changes)."""
+    return spark.read.schema(_table_schema(name)).parquet(paths.warehouse(name))
+
+
 def _source(spark: SparkSession, paths: LakePaths, source: str) -> DataFrame:
     if source == "advertising":
         return read_advertising(spark, paths.advertising)
@@ -200,7 +205,7 @@ def _loaded_table(name: str):
     def job(spark: SparkSession, tables: str) -> DataFrame:
         paths, days = _prepared(spark, tables, f"warehouse-{name}")
         load_one(spark, paths, name, days)
-        return spark.table(f"warehouse.{name}")
+        return read_warehouse(spark, paths, name)
 
     job.__name__ = f"warehouse_{name}_after_all_days"
     job.__doc__ = f"Load warehouse table {name} for every scheduled day and read the table."
@@ -233,7 +238,7 @@ def lake_versus_warehouse(spark: SparkSession, tables: str) -> DataFrame:
         F.col("impression_id").isNotNull() & F.col("occurred_at").isNotNull()
     )
     return multiset_counts(
-        {"lake": lake, "staged": spark.table("warehouse.impressions"),
-         "direct": spark.table("warehouse.impressions_spectrum")},
+        {"lake": lake, "staged": read_warehouse(spark, paths, "impressions"),
+         "direct": read_warehouse(spark, paths, "impressions_spectrum")},
         cols,
     )
