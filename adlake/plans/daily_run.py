@@ -64,6 +64,11 @@ def run(spark: SparkSession, paths: LakePaths, days: list[dt.date]) -> DataFrame
     )
 
 
+def run_day(spark: SparkSession, paths: LakePaths, day: dt.date) -> DataFrame:
+    """Run the daily batch for one day, as the schedule does each morning."""
+    return run(spark, paths, [day])
+
+
 def scheduled_run_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Land the captured tables, seed the serving table and run every scheduled day."""
     paths = LakePaths(run_folder(spark, "daily-run"))
