@@ -17,8 +17,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from adlake.session import bounded_broadcast
+from adlake.session import bounded_broadcast, shuffle_partitions
 
 MAX_BROADCAST_RULES = 100_000
 
@@ -72,3 +73,24 @@ def live_alarms(points: DataFrame, rules: DataFrame, period_seconds: int = 60, e
         F.col("breaches").cast("int").alias("breaches"),
         (F.col("breaches") >= F.col("datapoints_to_alarm")).alias("alarm"),
     )
+
+
+def start_live_alarms(
+    points: DataFrame,
+    rules: DataFrame,
+    out: str,
+    checkpoint: str,
+    *,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start evaluating ``rules`` over a stream of points, appending each closed period's row to ``out``."""
+    writer = (
+        live_alarms(points, rules)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
+    with shuffle_partitions(points.sparkSession, state_partitions):
+        return writer.start(out)

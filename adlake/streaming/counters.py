@@ -20,6 +20,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType,
 
 from adlake.operators.metrics import LIVE_NAMESPACE, realtime_ctr
 from adlake.schemas import EVENT_FIELDS, METRIC
+from adlake.session import shuffle_partitions
 
 COUNTER_NAMES = {"impressions": "Impressions", "clicks": "Clicks"}
 
@@ -86,8 +87,20 @@ def deliver_to_store(store: str, source: str) -> Callable[[DataFrame, int], None
     return deliver
 
 
-def start_counter(events: DataFrame, kind: str, store: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    """Start the live counter of ``kind`` over a stream of events."""
+def start_counter(
+    events: DataFrame,
+    kind: str,
+    store: str,
+    checkpoint: str,
+    *,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start the live counter of ``kind`` over a stream of events.
+
+    ``state_partitions`` sets the number of state partitions on the first
+    start (the session's shuffle partitions otherwise).
+    """
     writer = (
         minute_counts(events, COUNTER_NAMES[kind])
         .writeStream.outputMode("append")
@@ -95,7 +108,8 @@ def start_counter(events: DataFrame, kind: str, store: str, checkpoint: str, *,
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
-    return writer.start()
+    with shuffle_partitions(events.sparkSession, state_partitions):
+        return writer.start()
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
