@@ -107,7 +107,11 @@ def event_error(event: Column, kind: Column) -> Column:
     every required field, with every present value a JSON string, every ID a
     hyphenated UUID and ``occurred_at`` a wire time.
     """
-    obj = as_object(event)
+    return object_error(as_object(event), kind)
+
+
+def object_error(obj: Column, kind: Column) -> Column:
+    """``event_error`` for an event already taken as ``map<string, variant>`` (null if not an object)."""
     keys = F.map_keys(obj)
     extra = F.array_except(keys, _kind_list(kind, EVENT_FIELDS))
     missing = F.array_except(_kind_list(kind, REQUIRED_FIELDS), keys)

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from adlake.functions.capture_json import (
     ALL_FIELDS,
     as_object,
-    event_error,
     events_under,
     field_text,
+    object_error,
     rows_where,
     value_kind,
     with_json_object,
@@ -79,8 +79,8 @@ def unpack_batches(requests: DataFrame) -> DataFrame:
 
 def validate_events(requests: DataFrame) -> DataFrame:
     """Every event of every valid batch with ``valid`` and an ``error_code`` reason."""
-    ev = _exploded(parse_requests(requests), "request_id", valid_only=True)
-    code = event_error(F.col("_event"), F.col("kind"))
+    ev = _exploded(parse_requests(requests), "request_id", valid_only=True).withColumn("_o", as_object(F.col("_event")))
+    code = object_error(F.col("_o"), F.col("kind"))
     return ev.select("request_id", "pos", code.isNull().alias("valid"), code.alias("error_code"))
 
 
@@ -99,7 +99,7 @@ def checked_events(requests: DataFrame, kind: str | None = None) -> DataFrame:
         "pos",
         *[field_text(F.col("_o"), f).alias(f) for f in ALL_FIELDS],
         F.col("received_at").alias("arrived_at"),
-        event_error(F.col("_event"), F.col("kind")).alias("error_code"),
+        object_error(F.col("_o"), F.col("kind")).alias("error_code"),
     )
 
 
@@ -113,7 +113,8 @@ def accepted_events(checked: DataFrame, kind: str) -> DataFrame:
 def capture_results(requests: DataFrame) -> DataFrame:
     """Per valid batch: events, accepted, failed count and refused positions (ascending)."""
     parsed = parse_requests(requests)
-    codes = F.transform("_events", lambda e, i: F.when(event_error(e, F.col("kind")).isNotNull(), i))
+    objects = F.transform("_events", as_object)
+    codes = F.transform(objects, lambda o, i: F.when(object_error(o, F.col("kind")).isNotNull(), i))
     failed = F.filter(codes, lambda p: p.isNotNull()).cast("array<int>")
     result = F.struct(
         F.col("event_count").alias("events"),
