@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from adlake.operators.constraints import WAREHOUSE_RULES, constraint_report
 from adlake.operators.reconcile import raw_lake_by_arrival_day
 from adlake.operators.serving import traffic_pages
+from adlake.plans.serving_load import schedule
 from adlake.plans.inputs import lake_rows, raw_rows
+from adlake.plans import traffic_reports
 from adlake.plans.traffic_reports import attributed_rows
 from adlake.session import use_utc
 from adlake.sources.tables import read_table
@@ -36,3 +38,29 @@ def traffic_lookups(spark: SparkSession, tables: str) -> DataFrame:
     """Every traffic lookup request answered against the serving table."""
     use_utc(spark)
     return traffic_pages(read_table(spark, tables, "traffic_store"), read_table(spark, tables, "lookup_requests"))
+
+
+def serving_versus_lake(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored serving rows against daily traffic recomputed from the lake, for the scheduled days.
+
+    One row per ``(ad_id, day)`` whose stored and recomputed counts differ,
+    including keys present on one side only (the other side's counts null).
+    Both sides hold one row per key, so the full join is between keyed tables.
+    """
+    days = [d.isoformat() for d in schedule()]
+    stored = (
+        read_table(spark, tables, "traffic_store")
+        .where(F.col("day").isin(days))
+        .dropDuplicates(["ad_id", "day"])
+        .select("ad_id", "day", F.col("impressions").alias("stored_impressions"), F.col("clicks").alias("stored_clicks"))
+    )
+    computed = traffic_reports.traffic_both_sides(spark, tables).where(F.col("day").isin(days)).select(
+        "ad_id", "day", F.col("impressions").alias("lake_impressions"), F.col("clicks").alias("lake_clicks")
+    )
+    both = stored.join(computed, ["ad_id", "day"], "full")
+    same = F.col("stored_impressions").eqNullSafe(F.col("lake_impressions")) & F.col("stored_clicks").eqNullSafe(
+        F.col("lake_clicks")
+    )
+    return both.where(~same).select(
+        "ad_id", "day", "stored_impressions", "stored_clicks", "lake_impressions", "lake_clicks"
+    )

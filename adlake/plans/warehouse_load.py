@@ -201,25 +201,52 @@ def _prepared(spark: SparkSession, tables: str, label: str) -> tuple[LakePaths,
     return paths, days
 
 
-def _loaded_table(name: str):
-    def job(spark: SparkSession, tables: str) -> DataFrame:
-        paths, days = _prepared(spark, tables, f"warehouse-{name}")
-        load_one(spark, paths, name, days)
-        return read_warehouse(spark, paths, name)
-
-    job.__name__ = f"warehouse_{name}_after_all_days"
-    job.__doc__ = f"Load warehouse table {name} for every scheduled day and read the table."
-    return job
-
-
-warehouse_impressions = _loaded_table("impressions")
-warehouse_clicks = _loaded_table("clicks")
-warehouse_advertising = _loaded_table("advertising")
-warehouse_impressions_spectrum = _loaded_table("impressions_spectrum")
-warehouse_clicks_spectrum = _loaded_table("clicks_spectrum")
-warehouse_advertising_spectrum = _loaded_table("advertising_spectrum")
-warehouse_raw_impressions_spectrum = _loaded_table("raw_impressions_spectrum")
-warehouse_raw_clicks_spectrum = _loaded_table("raw_clicks_spectrum")
+def loaded_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """Load the lake from ``tables``, rebuild advertising, run table ``name``'s load for every
+    scheduled day, and read the table."""
+    paths, days = _prepared(spark, tables, f"warehouse-{name}")
+    load_one(spark, paths, name, days)
+    return read_warehouse(spark, paths, name)
+
+
+def warehouse_impressions(spark: SparkSession, tables: str) -> DataFrame:
+    """Staged load of ``impressions`` (half-open days, 64-byte IDs) for every scheduled day."""
+    return loaded_table(spark, tables, "impressions")
+
+
+def warehouse_clicks(spark: SparkSession, tables: str) -> DataFrame:
+    """Staged load of ``clicks`` (half-open days, 64-byte IDs) for every scheduled day."""
+    return loaded_table(spark, tables, "clicks")
+
+
+def warehouse_advertising(spark: SparkSession, tables: str) -> DataFrame:
+    """Staged load of ``advertising`` (half-open days on ``impression_at``) for every scheduled day."""
+    return loaded_table(spark, tables, "advertising")
+
+
+def warehouse_impressions_spectrum(spark: SparkSession, tables: str) -> DataFrame:
+    """Direct load of ``impressions_spectrum`` (closed days) for every scheduled day."""
+    return loaded_table(spark, tables, "impressions_spectrum")
+
+
+def warehouse_clicks_spectrum(spark: SparkSession, tables: str) -> DataFrame:
+    """Direct load of ``clicks_spectrum`` (closed days) for every scheduled day."""
+    return loaded_table(spark, tables, "clicks_spectrum")
+
+
+def warehouse_advertising_spectrum(spark: SparkSession, tables: str) -> DataFrame:
+    """Direct load of ``advertising_spectrum`` (closed days) for every scheduled day."""
+    return loaded_table(spark, tables, "advertising_spectrum")
+
+
+def warehouse_raw_impressions_spectrum(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw load of ``raw_impressions_spectrum`` (arrival folders, time text) for every scheduled day."""
+    return loaded_table(spark, tables, "raw_impressions_spectrum")
+
+
+def warehouse_raw_clicks_spectrum(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw load of ``raw_clicks_spectrum`` (arrival folders, time text) for every scheduled day."""
+    return loaded_table(spark, tables, "raw_clicks_spectrum")
 
 
 def daily_load_report(spark: SparkSession, tables: str) -> DataFrame:

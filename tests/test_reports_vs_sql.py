@@ -33,6 +33,7 @@ CASES = [
     (capture_reports.unpacked_events, "unpacked_events"),
     (capture_reports.event_schema, "event_schema"),
     (quality_reports.traffic_lookups, "traffic_lookups"),
+    (quality_reports.serving_versus_lake, "serving_versus_lake"),
 ]
 
 
