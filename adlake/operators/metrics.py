@@ -112,10 +112,55 @@ _STATS = {
     "max": lambda c: F.max(c),
     "min": lambda c: F.min(c),
     "count": lambda c: F.count(c).cast("double"),
-    # Exact: linear interpolation between the neighbouring sorted values.
-    "p95": lambda c: F.percentile(c, 0.95),
 }
 
+# Rank error of the sketch that brackets an exact percentile is 1 / EXACT_ACCURACY of the group.
+EXACT_ACCURACY = 100_000
+
+
+def exact_percentile(
+    df: DataFrame, keys: Sequence[str], value: str, q: float, *, accuracy: int = EXACT_ACCURACY
+) -> DataFrame:
+    """Exact percentile ``q`` of ``value`` per group, linearly interpolated, in bounded memory.
+
+    With the n values sorted as v0..v(n-1) and h = q (n - 1), the result is
+    v(floor h) + (h - floor h) (v(ceil h) - v(floor h)).  A group of up to
+    ``2 * accuracy`` values is gathered whole.  For a larger group a sketch
+    (rank error n / accuracy) gives two values whose ranks bracket the target
+    ranks; values below the lower one are only counted and just the values
+    between the two (about 6 n / accuracy) are gathered and sorted.  No task
+    holds more than that, however crowded a group is.
+    """
+    margin = 3.0 / accuracy
+    whole = 2 * accuracy
+    stats = df.groupBy(*keys).agg(
+        F.count(value).alias("_n"),
+        F.percentile_approx(value, [max(0.0, q - margin), min(1.0, q + margin)], accuracy).alias("_b"),
+    )
+    stats = stats.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        "_n",
+        F.when(F.col("_n") > whole, F.col("_b")[0]).alias("_lo"),
+        F.when(F.col("_n") > whole, F.col("_b")[1]).alias("_hi"),
+    )
+    cond = None
+    for k in keys:
+        c = df[k].eqNullSafe(stats[f"_k_{k}"])
+        cond = c if cond is None else cond & c
+    joined = df.where(F.col(value).isNotNull()).join(stats, cond)
+    inside = F.col("_lo").isNull() | F.col(value).between(F.col("_lo"), F.col("_hi"))
+    gathered = joined.groupBy(*keys).agg(
+        F.first("_n").alias("_n"),
+        F.count_if(F.col("_lo").isNotNull() & (F.col(value) < F.col("_lo"))).alias("_below"),
+        F.array_sort(F.collect_list(F.when(inside, F.col(value)))).alias("_vals"),
+    )
+    h = F.lit(q) * (F.col("_n") - 1)
+    lo_rank = F.floor(h) - F.col("_below")
+    hi_rank = F.ceil(h) - F.col("_below")
+    v_lo = F.try_element_at("_vals", (lo_rank + 1).cast("int"))
+    v_hi = F.try_element_at("_vals", (hi_rank + 1).cast("int"))
+    return gathered.select(*keys, (v_lo + (h - F.floor(h)) * (v_hi - v_lo)).alias(value))
+
 
 def metric_rollup(
     points: DataFrame,
@@ -127,21 +172,21 @@ def metric_rollup(
 ) -> DataFrame:
     """One value per series and period for the series named ``names``.
 
-    ``stat`` is ``sum``, ``avg``, ``max``, ``min``, ``count``, ``p95`` (exact)
-    or ``p95_approx``.  The approximate percentile keeps a bounded sketch per
-    group (rank error about ``1 / approx_accuracy`` of the group's size), so a
-    crowded series does not hold every value in memory.
+    ``stat`` is ``sum``, ``avg``, ``max``, ``min``, ``count``, ``p95`` (exact,
+    see ``exact_percentile``) or ``p95_approx``.  The approximate percentile
+    keeps a bounded sketch per group (rank error about ``1 / approx_accuracy``
+    of the group's size) and needs a single aggregation.
     """
+    keys = ["namespace", "name", "dimensions", "period_start"]
+    selected = points.where(F.col("name").isin(*names)).withColumn("period_start", period_start("at", period_seconds))
+    if stat == "p95":
+        exact = exact_percentile(selected.select(*keys, "value"), keys, "value", 0.95)
+        return exact.select(*keys, F.col("value").cast("double").alias("value"))
     if stat == "p95_approx":
         agg = F.percentile_approx("value", 0.95, approx_accuracy)
     else:
         agg = _STATS[stat](F.col("value"))
-    return (
-        points.where(F.col("name").isin(*names))
-        .withColumn("period_start", period_start("at", period_seconds))
-        .groupBy("namespace", "name", "dimensions", "period_start")
-        .agg(agg.cast("double").alias("value"))
-    )
+    return selected.groupBy(*keys).agg(agg.cast("double").alias("value"))
 
 
 def realtime_ctr(points: DataFrame, period_seconds: int = 60) -> DataFrame:

@@ -146,3 +146,19 @@ def test_approximate_p95_within_rank_bound(spark, sf001):
         ranks = [i + 1 for i, v in enumerate(vals) if v == r.value]
         assert ranks and any(abs(k - 0.95 * n) <= 0.01 * n + 1 for k in ranks), (r, n)
         assert not math.isnan(r.value)
+
+
+def test_exact_percentile_bracketing_path(spark):
+    import numpy as np
+
+    from adlake.operators.metrics import exact_percentile
+
+    rng = np.random.default_rng(7)
+    # Made-up values for the test: one crowded group with ties, a small group and a null-keyed group.
+    big = [("big", float(v)) for v in np.round(rng.lognormal(3, 1, 20_000), 1)]
+    small = [("small", float(v)) for v in (5.0, 1.0, 3.0)]
+    nulls = [(None, float(v)) for v in range(50)]
+    df = spark.createDataFrame(big + small + nulls, "g string, value double")
+    got = {r.g: r.value for r in exact_percentile(df, ["g"], "value", 0.95, accuracy=50).collect()}
+    for g, rows in (("big", big), ("small", small), (None, nulls)):
+        assert got[g] == pytest.approx(float(np.percentile([v for _, v in rows], 95)), rel=1e-12), g
