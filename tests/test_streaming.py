@@ -75,3 +75,20 @@ def test_live_alarms_equal_batch_alarms(spark):
     got = spark.read.parquet(f"{run}/out").select("rule_id", "at", "value", "breaches", "alarm")
     batch = threshold_alarms(spark.read.parquet(feed).where(F.col("namespace") != ""), rules)
     assert_same(rows_of(got), rows_of(batch))
+
+
+def test_event_stream_reader_and_metric_union(spark):
+    run = run_folder(spark, "test-read-stream")
+    t0 = dt.datetime(2026, 6, 25, 10, 0, 5)
+    # Made-up raw JSON lines for the test; the second has no arrival time.
+    spark.createDataFrame(
+        [("i1", "A", "2026-06-25 10:00:00", t0), ("i2", "A", "2026-06-25 10:00:01", None)],
+        "impression_id string, ad_id string, occurred_at string, arrived_at timestamp",
+    ).coalesce(1).write.json(f"{run}/feed")
+    stream = counters.read_event_stream(spark, f"{run}/feed", "impressions")
+    q = stream.writeStream.format("memory").queryName("read_stream_test").trigger(availableNow=True).start()
+    q.awaitTermination()
+    rows = spark.table("read_stream_test").collect()
+    assert {r.impression_id for r in rows} == {"i1", "i2"} and all(r.arrived_at is not None for r in rows)
+    a = spark.createDataFrame([("N", "x", t0, 1.0)], "namespace string, name string, at timestamp, value double")
+    assert counters.union_metrics(a, a, a).count() == 3
