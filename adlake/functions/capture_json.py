@@ -51,16 +51,6 @@ def with_json_object(df: DataFrame, text: str, out: str) -> DataFrame:
     )
 
 
-def rows_where(condition: Column, row: Column) -> Column:
-    """A generator input holding ``row`` once when ``condition`` holds, else nothing.
-
-    Dropping rows through a generator rather than a filter keeps the
-    optimizer from pushing the condition below the projection that parses
-    the JSON, which would repeat the parse inside the condition.
-    """
-    return F.when(F.coalesce(condition, F.lit(False)), F.array(row))
-
-
 def events_under(obj: Column, key: Column) -> Column:
     """The array held under ``key`` of a body object, or null when it is not an array."""
     return F.try_variant_get(F.try_element_at(obj, key), "$", "array<variant>")

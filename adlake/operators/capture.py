@@ -23,10 +23,10 @@ from adlake.functions.capture_json import (
     events_under,
     field_text,
     object_error,
-    rows_where,
     value_kind,
     with_json_object,
 )
+from adlake.functions.selection import rows_where
 from adlake.schemas import EVENT_FIELDS
 
 MAX_EVENTS = 500

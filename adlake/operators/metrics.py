@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlake.functions.capture_json import rows_where, with_json_object
+from adlake.functions.capture_json import with_json_object
+from adlake.functions.selection import rows_where
 from adlake.functions.ids import utf8_length
 from adlake.functions.times import lake_time, metric_time, minute_start, period_start
 

@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlake.functions.selection import rows_where
 from adlake.functions.times import day_text
 from adlake.operators.attribution import click_tallies, keyed_impressions
 
@@ -89,9 +90,11 @@ def ad_traffic_from_lake(impressions: DataFrame, clicks: DataFrame, *, keep_one_
     key, so an impression row with ``t`` timed and ``u`` untimed clicks gives
     ``t`` clicks and ``u`` (or 1 when it has no click at all) unclicked rows.
     """
-    imp = keyed_impressions(impressions.where(F.col("occurred_at").isNotNull())).select(
-        "ad_id", "_key", "_keyed", day_text("occurred_at").alias("day")
+    # Rows are selected through a generator so the time reading is not repeated in a pushed-down filter.
+    timed = impressions.select(
+        F.inline(rows_where(F.col("occurred_at").isNotNull(), F.struct("impression_id", "ad_id", "occurred_at")))
     )
+    imp = keyed_impressions(timed).select("ad_id", "_key", "_keyed", day_text("occurred_at").alias("day"))
     joined = imp.join(click_tallies(clicks), ["ad_id", "_key", "_keyed"], "left")
     timed = F.coalesce(F.col("timed"), F.lit(0))
     untimed = F.coalesce(F.col("untimed"), F.lit(0))
