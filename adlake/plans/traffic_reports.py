@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlake.functions.selection import rows_where
 from adlake.operators.attribution import attribute_clicks
 from adlake.operators.traffic import ad_traffic_from_lake, daily_ctr
 from adlake.plans.inputs import lake_rows
@@ -38,10 +39,12 @@ def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
     Any day slice that pairs a partition with a time range misses them.
     """
     lake = lake_rows(spark, tables, "impressions")
-    return (
-        lake.where(F.col("occurred_at").isNotNull())
-        .withColumn("event_year", F.year("occurred_at"))
-        .withColumn("event_month", F.month("occurred_at"))
-        .where((F.col("year") != F.col("event_year")) | (F.col("month") != F.col("event_month")))
-        .select("impression_id", "ad_id", "occurred_at", "year", "month", "event_year", "event_month")
+    misfiled = F.col("occurred_at").isNotNull() & (
+        (F.col("year") != F.year("occurred_at")) | (F.col("month") != F.month("occurred_at"))
     )
+    row = F.struct(
+        "impression_id", "ad_id", "occurred_at", "year", "month",
+        F.year("occurred_at").alias("event_year"), F.month("occurred_at").alias("event_month"),
+    )
+    # Selected through a generator so the time reading is not repeated in a pushed-down filter.
+    return lake.select(F.inline(rows_where(misfiled, row)))
