@@ -31,6 +31,11 @@ def live_alarms(points: DataFrame, rules: DataFrame, period_seconds: int = 60, e
     ``evaluation_periods`` and the ``Average`` statistic with a
     ``GreaterThanThreshold`` comparison.
     """
+    settings = rules.select("statistic", "comparison", "period_seconds", "evaluation_periods").distinct().collect()
+    expected = ("Average", "GreaterThanThreshold", period_seconds, evaluation_periods)
+    others = [tuple(s) for s in settings if tuple(s) != expected]
+    if others:
+        raise ValueError(f"live alarms evaluate {expected}; rules also ask for {others}")
     r = bounded_broadcast(
         rules.select(
             "rule_id",
