@@ -105,9 +105,9 @@ def checked_events(requests: DataFrame, kind: str | None = None) -> DataFrame:
 
 def accepted_events(checked: DataFrame, kind: str) -> DataFrame:
     """Accepted events of one kind in landed form: request, position, fields, arrival."""
-    return checked.where((F.col("kind") == kind) & F.col("error_code").isNull()).select(
-        "request_id", "pos", *EVENT_FIELDS[kind], "arrived_at"
-    )
+    accepted = (F.col("kind") == kind) & F.col("error_code").isNull()
+    row = F.struct("request_id", "pos", *EVENT_FIELDS[kind], "arrived_at")
+    return checked.select(F.inline(rows_where(accepted, row)))
 
 
 def capture_results(requests: DataFrame) -> DataFrame:
