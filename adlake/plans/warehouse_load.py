@@ -193,18 +193,22 @@ def load_all(spark: SparkSession, paths: LakePaths, days: list[dt.date]) -> Data
     )
 
 
-def _prepared(spark: SparkSession, tables: str, label: str) -> tuple[LakePaths, list[dt.date]]:
+def _prepared(
+    spark: SparkSession, tables: str, label: str, *, advertising: bool = True
+) -> tuple[LakePaths, list[dt.date]]:
+    """Load the lake in a fresh run folder and, when a load reads it, rebuild advertising for the schedule."""
     paths = build_lake(spark, tables, f"{label}-{uuid.uuid4().hex[:4]}")
     days = schedule()
-    for y, m in sorted({(d.year, d.month) for d in days}):
-        rebuild_month(spark, paths, y, m)
+    if advertising:
+        for y, m in sorted({(d.year, d.month) for d in days}):
+            rebuild_month(spark, paths, y, m)
     return paths, days
 
 
 def loaded_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Load the lake from ``tables``, rebuild advertising, run table ``name``'s load for every
     scheduled day, and read the table."""
-    paths, days = _prepared(spark, tables, f"warehouse-{name}")
+    paths, days = _prepared(spark, tables, f"warehouse-{name}", advertising="advertising" in name)
     load_one(spark, paths, name, days)
     return read_warehouse(spark, paths, name)
 
@@ -257,7 +261,7 @@ def daily_load_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def lake_versus_warehouse(spark: SparkSession, tables: str) -> DataFrame:
     """Lake impressions against the staged and direct warehouse impression tables, row by row."""
-    paths, days = _prepared(spark, tables, "reconcile-warehouse")
+    paths, days = _prepared(spark, tables, "reconcile-warehouse", advertising=False)
     load_one(spark, paths, "impressions", days)
     load_one(spark, paths, "impressions_spectrum", days)
     cols = ["impression_id", "ad_id", "occurred_at"]
