@@ -6,7 +6,7 @@ import pytest
 
 from adlake.plans import capture_reports, metric_jobs, metric_reports, quality_reports, traffic_reports
 from tests.compare import assert_same, rows_of
-from tests.reference import expected
+from tests.expected_sql import expected
 
 CASES = [
     (traffic_reports.attributed_rows, "attributed_rows"),
