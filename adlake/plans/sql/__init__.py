@@ -14,22 +14,42 @@ import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_LAKE_VIEWS = ("lake_impressions", "lake_clicks", "advertising_rows", "advertising_table", "run_days")
 
 
 def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip()
 
 
+def _views() -> dict[str, str]:
+    """The shared views, by name, each as ``name AS (...)`` text."""
+    text = _strip_comments((_HERE / "lake_views.sql").read_text())
+    starts = [(m.group(1), m.start()) for m in re.finditer(r"(?m)^(\w+) AS \($", text)]
+    views = {}
+    for i, (view, at) in enumerate(starts):
+        end = starts[i + 1][1] if i + 1 < len(starts) else len(text)
+        views[view] = text[at:end].strip().rstrip(",")
+    return views
+
+
 def reference_query(name: str) -> str:
-    """The statement of ``{name}.sql``, with the lake views it uses prepended."""
+    """The statement of ``{name}.sql``, with the shared views it uses (and theirs) prepended."""
     body = _strip_comments((_HERE / f"{name}.sql").read_text())
-    if not any(re.search(rf"\b{v}\b", body) for v in _LAKE_VIEWS):
+    views = _views()
+    needed: list[str] = []
+
+    def need(text: str) -> None:
+        for view in views:
+            if view not in needed and re.search(rf"\b{view}\b", text):
+                need(views[view].split(" AS (", 1)[1])
+                needed.append(view)
+
+    need(body)
+    if not needed:
         return body
-    views = _strip_comments((_HERE / "lake_views.sql").read_text())
+    defs = ",\n".join(views[v] for v in needed)
     if re.match(r"(?is)^with\s", body):
-        return f"WITH {views},\n{body[4:].lstrip()}"
-    return f"WITH {views}\n{body}"
+        return f"WITH {defs},\n{body[4:].lstrip()}"
+    return f"WITH {defs}\n{body}"
 
 
 def available() -> list[str]:
