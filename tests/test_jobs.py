@@ -125,3 +125,23 @@ def test_load_fails_before_writing_on_violations(spark):
     counts = load_table(spark, paths, "impressions_spectrum", rows, on_violation="set_aside").collect()
     assert [(r.loaded, r.set_aside) for r in counts] == [(1, 1)]
     assert spark.table("warehouse.impressions_spectrum").count() == 1
+
+
+def test_bare_hour_folders_read_with_levels(spark):
+    from adlake.sources.raw import read_bare_hour_folders
+
+    root = run_folder(spark, "test-bare") + "/raw"
+    # Made-up landed events for the test, in folders named only by the arrival hour.
+    for folder, rows in {
+        "2026/06/30/23": [("a", "X", "2026-06-30 23:59:00")],
+        "2026/07/01/00": [("b", "Y", "2026-07-01 00:00:01"), (None, "Y", "bad")],
+    }.items():
+        spark.createDataFrame(rows, "impression_id string, ad_id string, occurred_at string").coalesce(1).write.json(
+            f"{root}/{folder}"
+        )
+    got = {tuple(r) for r in read_bare_hour_folders(spark, root, "impressions").collect()}
+    assert got == {
+        ("a", "X", "2026-06-30 23:59:00", "2026", "06", "30", "23"),
+        ("b", "Y", "2026-07-01 00:00:01", "2026", "07", "01", "00"),
+        (None, "Y", "bad", "2026", "07", "01", "00"),
+    }
