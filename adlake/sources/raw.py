@@ -82,13 +82,17 @@ def read_bare_hour_folders(spark: SparkSession, root: str, kind: str) -> DataFra
     )
 
 
-def infer_raw_schema(spark: SparkSession, root: str, known: StructType | None = None) -> StructType:
+def infer_raw_schema(
+    spark: SparkSession, root: str, known: StructType | None = None, *, sampling_ratio: float = 1.0
+) -> StructType:
     """The raw table's columns: inferred from the files and merged into ``known``.
 
     Every column is text.  New columns are added after the known ones;
     known columns that no file holds any more are kept and only logged.
+    Inference reads every line by default; a ``sampling_ratio`` below 1
+    reads a sample, which may miss a rare new field until a later crawl.
     """
-    inferred = spark.read.json(root).schema
+    inferred = spark.read.option("samplingRatio", sampling_ratio).json(root).schema
     seen = [f.name for f in inferred.fields if f.name not in RAW_PARTITIONS]
     known_names = [f.name for f in (known.fields if known else []) if f.name not in RAW_PARTITIONS]
     for gone in [n for n in known_names if n not in seen]:
