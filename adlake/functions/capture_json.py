@@ -79,7 +79,7 @@ def field_text(obj: Column, key: str) -> Column:
     v = F.try_element_at(obj, F.lit(key))
     return (
         F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-        .when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+        .when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
         .otherwise(F.to_json(v))
     )
 

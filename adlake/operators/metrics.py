@@ -63,7 +63,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         field("at").alias("_at"),
         field("value").alias("_val"),
     )
-    at_text = F.variant_get(F.col("_at"), "$", "string")
+    at_text = F.try_variant_get(F.col("_at"), "$", "string")
     well_formed = (
         F.col("_obj").isNotNull()
         & (F.col("_ns").isNull() | _is_string(F.col("_ns")))
@@ -74,8 +74,8 @@ def decode_records(records: DataFrame) -> DataFrame:
     return dec.select(
         *[c for c in records.columns],
         F.coalesce(well_formed, F.lit(False)).alias("well_formed"),
-        F.variant_get(F.col("_ns"), "$", "string").alias("namespace"),
-        F.variant_get(F.col("_nm"), "$", "string").alias("name"),
+        F.try_variant_get(F.col("_ns"), "$", "string").alias("namespace"),
+        F.try_variant_get(F.col("_nm"), "$", "string").alias("name"),
         metric_time(F.try_variant_get(F.col("_at"), "$", "string")).alias("at"),
         F.try_variant_get(F.col("_val"), "$", "double").alias("value"),
     )
