@@ -16,16 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.llm.frames import read_corpus
+from adlake.llm.pieces import PieceCache, gathered
 
 #: Unicode white space, as the split pattern means it.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: How texts fall into words before any merge; a word never joins with its neighbours.
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_WHITE}\p{{L}}\p{{N}}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
-_CUTS = regex.compile(r"(?<=\S) (?=\S)")
 #: Words of more bytes are merged step by step in tables, since a recursive query keeps every step's rows.
 LONG_WORD = 128
-#: Distinct words encoded by one query, and pieces of text remembered by a worker.
-WORDS_AT_ONCE, PIECES_KEPT = 100_000, 2_000_000
+#: Distinct words encoded by one query.
+WORDS_AT_ONCE = 100_000
 
 _RECURSIVE = """
 WITH RECURSIVE state(word, pos, id, step) AS (
@@ -63,8 +63,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Codec:
     """Encodes and decodes batches of texts by the ranks of one vocabulary.
 
-    Texts are cut at single spaces, where no word continues; each distinct piece is split into words once
-    and each distinct word is encoded once, so the queries see a small part of the text.
+    Each distinct piece of text is split into words once and each distinct word of a batch is encoded once,
+    so the queries see a small part of the text.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -76,45 +76,27 @@ class Codec:
         self._table("merges", pd.DataFrame(merges, columns=["first", "second", "merged"], dtype=np.int32))
         self._table("vocabulary", pd.DataFrame({"id": np.array(list(ranks.values()), dtype=np.int32),
                                                 "bytes": [token.decode("latin-1") for token in ranks]}))
-        self._forget()
+        self.cache = PieceCache(self._encode_pieces)
 
     def _table(self, name: str, rows: pd.DataFrame) -> None:
         self.db.register("rows", rows)
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM rows")
 
-    def _forget(self) -> None:
-        self.pieces: dict[str | tuple[str], int] = {}
-        self.starts, self.ids = np.zeros(1, dtype=np.int64), np.empty(0, dtype=np.int32)
-
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self.pieces) > PIECES_KEPT:
-            self._forget()
-        known, pieces, codes, counts = len(self.pieces), self.pieces, [], []
-        for text in texts:
-            first, *rest = _CUTS.split(text) if "  " in text else text.split(" ")
-            codes.append(pieces.setdefault((first,), len(pieces)))  # a piece in a tuple has no space before it
-            codes += [pieces.setdefault(piece, len(pieces)) for piece in rest]
-            counts.append(1 + len(rest))
-        self._learn([p[0] if isinstance(p, tuple) else f" {p}" for p in list(pieces)[known:]])
-        ids, sizes = gathered(self.ids, self.starts, np.array(codes, dtype=np.int64))
-        ends = np.cumsum(np.add.reduceat(sizes, np.cumsum([0, *counts[:-1]]))) if texts else []
-        return np.split(ids, ends[:-1])
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces not seen before and remember their ids."""
+        ids, sizes = self.cache.encode(texts)
+        return np.split(ids, np.cumsum(sizes)[:-1]) if texts else []
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         words: dict[str, int] = {}
-        codes, counts = [], []
+        codes, counts = [], [0]
         for piece in pieces:
             found = WORDS.findall(piece)
             codes += [words.setdefault(word, len(words)) for word in found]
             counts.append(len(found))
-        new = [w.encode("utf-8", "replace") for w in words]
-        ids, starts = self.encode_words(new)
+        ids, starts = self.encode_words([w.encode("utf-8", "replace") for w in words])
         flat, sizes = gathered(ids, starts, np.array(codes, dtype=np.int64))
-        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts, dtype=np.int64)]
-        self.starts = np.concatenate([self.starts, self.starts[-1] + ends])
-        self.ids = np.concatenate([self.ids, flat])
+        return flat, np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(counts)]
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in a row, and where each word's ids start and the last one's end."""
@@ -167,13 +149,6 @@ class Codec:
         return [decoded.get(i, "").encode("latin-1") for i in range(len(sequences))]
 
 
-def gathered(values: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slices ``values[starts[i]:starts[i + 1]]`` of each chosen i in a row, and their lengths."""
-    sizes = starts[chosen + 1] - starts[chosen]
-    ends = np.cumsum(sizes)
-    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[chosen] - ends + sizes, sizes)], sizes
-
-
 _codecs: dict[str, Codec] = {}
 
 
