@@ -17,7 +17,7 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
 #: Fingerprints compared at once; a chunk of the comparison holds this many squared at most.
-BLOCK = 1024
+BLOCK = 2048
 
 
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -76,8 +76,8 @@ def linked_fingerprints(prints: DataFrame, distance: int = MAX_DISTANCE, tile_ro
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         values, first = rows["print"].to_numpy().view(np.uint64), rows["side"].to_numpy() == 0
-        both = first if first.all() else ~first
-        found = spanning_links(values[first], values[both], distance)
+        left = values[first]
+        found = spanning_links(left, left if first.all() else values[~first], distance)
         return pd.DataFrame({"a": found[0].view(np.int64), "b": found[1].view(np.int64)})
 
     return dealt.groupBy("pair").applyInPandas(compare, "a long, b long")
@@ -86,27 +86,34 @@ def linked_fingerprints(prints: DataFrame, distance: int = MAX_DISTANCE, tile_ro
 def spanning_links(left: np.ndarray, right: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Ends of the edges that span the components formed by links between ``left`` and ``right``.
 
-    Within the tiles, fingerprints are ordered by the population count of their lower half, so that
-    blocks too far apart in either half are skipped as well.
+    Within the tiles, fingerprints are grouped by the population counts of their upper half and of both quarters of their
+    lower half; pairs of groups whose counts differ by more than the radius in total can't hold a link and are skipped.
     """
-    nodes = np.unique(np.concatenate([left, right]))
-    low = np.uint64(0xFFFFFFFF)
-    sides = []
+    nodes, sides = np.unique(np.concatenate([left, right])), []
     for side in (left, right):
-        halves = np.bitwise_count(side & low).astype(np.int64)
-        side = side[order := np.argsort(halves, kind="stable")]
-        cuts = np.searchsorted(halves[order], np.arange(34))
-        sides.append([(h, side[s:s + BLOCK], np.searchsorted(nodes, side[s:s + BLOCK]))
-                      for h in range(33) for s in range(cuts[h], cuts[h + 1], BLOCK)])
-    label = np.arange(len(nodes))
-    total = [int(np.bitwise_count(s[0])) if len(s) else 0 for s in (left, right)]
-    for h, x, at_x in sides[0]:
-        for k, y, at_y in sides[1]:
-            if abs(h - k) + abs((total[0] - h) - (total[1] - k)) > distance:
-                continue
-            i, j = np.nonzero(np.bitwise_count(x[:, None] ^ y[None, :]) <= distance)
-            if len(i):
-                label = _merge(label, at_x[i], at_y[j])
+        ones = np.stack([np.bitwise_count(side >> np.uint64(shift) & np.uint64(mask)) for shift, mask in
+                         ((32, 0xFFFFFFFF), (16, 0xFFFF), (0, 0xFFFF))], axis=1).astype(np.int16)
+        order = np.lexsort(ones.T)
+        side, ones = side[order], ones[order]
+        new = np.flatnonzero(np.any(np.diff(ones, axis=0, prepend=-1), axis=1))
+        cuts = np.unique(np.concatenate([new, np.arange(0, len(side), BLOCK), [len(side)]]))
+        sides.append((side, np.searchsorted(nodes, side), ones[cuts[:-1]], cuts))
+    (x, at_x, ones_x, cuts_x), (y, at_y, ones_y, cuts_y) = sides
+    label, same = np.arange(len(nodes)), left is right
+    for i, own in enumerate(ones_x):
+        a, b = cuts_x[i:i + 2]
+        near = np.flatnonzero(np.abs(ones_y - own).sum(axis=1) <= distance)
+        if same:
+            near = near[near >= i]
+        if not len(near):
+            continue
+        sizes = cuts_y[near + 1] - cuts_y[near]
+        others = np.arange(sizes.sum()) + np.repeat(cuts_y[near] - np.cumsum(sizes) + sizes, sizes)
+        for start in range(0, len(others), BLOCK):
+            part = others[start:start + BLOCK]
+            hits = np.flatnonzero(np.bitwise_count(x[a:b, None] ^ y[part]) <= distance)
+            if len(hits):
+                label = _merge(label, at_x[a + hits // len(part)], at_y[part[hits % len(part)]])
     moved = np.flatnonzero(label != np.arange(len(nodes)))
     return nodes[moved], nodes[label[moved]]
 
