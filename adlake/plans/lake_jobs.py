@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from adlake.operators.lake_mapping import to_lake
 from adlake.plans.inputs import raw_rows
 from adlake.schemas import EVENT_FIELDS, KINDS, LAKE, RAW_EVENT_WITH_PARTITIONS, RAW_PARTITIONS
-from adlake.session import cut_lineage, run_folder
+from adlake.session import ANY_AGE, cut_lineage, run_folder
 from adlake.sources.catalog import register_external_table
 from adlake.sources.lake import read_lake
 from adlake.sources.raw import infer_raw_schema, read_raw, write_raw
@@ -77,6 +77,7 @@ def start_etl(
     stream = (
         spark.readStream.schema(RAW_EVENT_WITH_PARTITIONS[kind])
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", ANY_AGE)
         .json(paths.raw(kind))
     )
     writer = (

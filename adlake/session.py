@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: File age up to which a stream still picks up a new file: backfills and copies may keep old file times.
+ANY_AGE = "36500d"
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC; day and minute boundaries are UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -62,6 +66,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def stream_id(spark: SparkSession) -> str:
+    """ID of the streaming query whose micro-batch is being written; a new checkpoint gives a new ID."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+
+
 @contextmanager
 def shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
     """Use ``n`` shuffle partitions while starting a query, then restore the setting.

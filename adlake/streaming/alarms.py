@@ -20,16 +20,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adlake.session import bounded_broadcast, shuffle_partitions
+from adlake.streaming.counters import LATENESS
 
 MAX_BROADCAST_RULES = 100_000
 
 
-def live_alarms(points: DataFrame, rules: DataFrame, period_seconds: int = 60, evaluation_periods: int = 5) -> DataFrame:
+def live_alarms(
+    points: DataFrame, rules: DataFrame, period_seconds: int = 60, evaluation_periods: int = 5, lateness: str = LATENESS
+) -> DataFrame:
     """Streaming ``(rule_id, at, value, breaches, alarm)``, one row per rule and period with points.
 
     ``rules`` is a static table; all rules must use ``period_seconds`` and
     ``evaluation_periods`` and the ``Average`` statistic with a
-    ``GreaterThanThreshold`` comparison.
+    ``GreaterThanThreshold`` comparison.  A period closes once the stream is ``lateness`` past it.
     """
     settings = rules.select("statistic", "comparison", "period_seconds", "evaluation_periods").distinct().collect()
     expected = ("Average", "GreaterThanThreshold", period_seconds, evaluation_periods)
@@ -47,7 +50,7 @@ def live_alarms(points: DataFrame, rules: DataFrame, period_seconds: int = 60, e
         ),
         MAX_BROADCAST_RULES,
     )
-    watermarked = points.withWatermark("at", "0 seconds")
+    watermarked = points.withWatermark("at", lateness)
     matched = watermarked.join(
         r,
         (watermarked["namespace"] == r["_ns"]) & (watermarked["name"] == r["_nm"]) & (watermarked["dimensions"] == r["_dims"]),

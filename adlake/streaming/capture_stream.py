@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adlake.operators import capture
 from adlake.plans.capture_jobs import LANDED_EXTRA
 from adlake.schemas import EVENT_FIELDS, KINDS, RAW_PARTITIONS
-from adlake.session import run_folder, use_utc
+from adlake.session import ANY_AGE, run_folder, use_utc
 from adlake.sources.raw import MAX_RECORDS_PER_FILE, TIME_FORMAT, arrival_folders, read_raw
 from adlake.sources.tables import read_table
 
@@ -73,6 +73,7 @@ def streamed_capture(spark: SparkSession, tables: str) -> DataFrame:
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", 1)
+        .option("maxFileAge", ANY_AGE)
         .parquet(f"{tables.rstrip('/')}/{{capture_requests.parquet}}")
     )
     for q in start_capture(stream, f"{run}/raw", f"{run}/checkpoints"):

@@ -1,11 +1,12 @@
 """Live counters: events per one-minute window of arrival time, delivered to the metric store.
 
-Each counter is a windowed count over ``arrived_at`` with a zero-delay
-watermark, in append mode, so a minute is delivered once, when the stream
-has moved past it.  Delivery goes through ``foreachBatch``: every
-micro-batch overwrites its own folder ``source=<name>/batch=<id>`` of the
-metric store, so a batch replayed after a failure replaces what it wrote and
-nothing is counted twice.  Both counters deliver into the same store, and
+Each counter is a windowed count over ``arrived_at`` in append mode, so a
+minute is delivered once, when the stream has moved past it by the allowed
+lateness.  Delivery goes through ``foreachBatch``: every micro-batch overwrites
+its own folder ``source=<name>/query=<id>/batch=<id>`` of the metric store, so a
+batch replayed after a failure replaces what it wrote.  A counter started anew
+from an empty checkpoint writes beside earlier deliveries; of a minute that was
+delivered more than once the store's readers see the latest value.  Both counters deliver into the same store, and
 the clickthrough rate is divided when the store is read.
 """
 
@@ -20,8 +21,10 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType,
 
 from adlake.operators.metrics import LIVE_NAMESPACE, realtime_ctr
 from adlake.schemas import EVENT_FIELDS, METRIC
-from adlake.session import shuffle_partitions
+from adlake.session import ANY_AGE, shuffle_partitions, stream_id
 
+#: How far behind the latest event one may arrive and still be counted.
+LATENESS = "10 minutes"
 COUNTER_NAMES = {"impressions": "Impressions", "clicks": "Clicks"}
 
 
@@ -38,6 +41,7 @@ def read_event_stream(
     stream = (
         spark.readStream.schema(StructType(fields + extra))
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", ANY_AGE)
         .format(fmt)
         .load(path)
     )
@@ -59,14 +63,15 @@ def with_heartbeat(events: DataFrame) -> DataFrame:
     return events.withColumn("heartbeat", F.lit(False))
 
 
-def minute_counts(events: DataFrame, name: str, time_col: str = "arrived_at") -> DataFrame:
+def minute_counts(events: DataFrame, name: str, time_col: str = "arrived_at", lateness: str = LATENESS) -> DataFrame:
     """Metric rows ``(namespace, name, at, value)``: events per closed minute of ``time_col``.
 
-    Every non-heartbeat row counts, whatever its other fields hold.
+    Every non-heartbeat row counts, whatever its other fields hold, if it comes at most ``lateness`` behind the
+    latest one of earlier micro-batches.
     """
     counted = (
         with_heartbeat(events)
-        .withWatermark(time_col, "0 seconds")
+        .withWatermark(time_col, lateness)
         .groupBy(F.window(time_col, "60 seconds").alias("w"))
         .agg(F.count_if(~F.col("heartbeat")).alias("n"))
     )
@@ -82,7 +87,8 @@ def deliver_to_store(store: str, source: str) -> Callable[[DataFrame, int], None
     """A ``foreachBatch`` sink writing each micro-batch to its own folder of the metric store."""
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/source={source}/batch={batch_id}")
+        folder = f"{store}/source={source}/query={stream_id(batch.sparkSession)}/batch={batch_id}"
+        batch.withColumn("delivered_at", F.current_timestamp()).write.mode("overwrite").parquet(folder)
 
     return deliver
 
@@ -95,6 +101,7 @@ def start_counter(
     *,
     available_now: bool = True,
     state_partitions: int | None = None,
+    lateness: str = LATENESS,
 ) -> StreamingQuery:
     """Start the live counter of ``kind`` over a stream of events.
 
@@ -102,7 +109,7 @@ def start_counter(
     start (the session's shuffle partitions otherwise).
     """
     writer = (
-        minute_counts(events, COUNTER_NAMES[kind])
+        minute_counts(events, COUNTER_NAMES[kind], lateness=lateness)
         .writeStream.outputMode("append")
         .foreachBatch(deliver_to_store(store, kind))
         .option("checkpointLocation", checkpoint)
@@ -113,8 +120,10 @@ def start_counter(
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """Metric points delivered to the store."""
-    return spark.read.schema(METRIC).parquet(store).select(*METRIC.fieldNames())
+    """Metric points delivered to the store: the latest value of each series and minute."""
+    schema = StructType([*METRIC.fields, StructField("delivered_at", TimestampType())])
+    points = spark.read.schema(schema).parquet(store)
+    return points.groupBy("namespace", "name", "at").agg(F.max_by("value", "delivered_at").alias("value"))
 
 
 def live_ctr(spark: SparkSession, store: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each micro-batch is one delivery.  Its well-formed records are published to
 the metric store and every record is answered with its outcome, both in
-folders named by the micro-batch ID and overwritten on a replay, so a
+folders named by the query and micro-batch ID and overwritten on a replay, so a
 delivery retried after a failure is published and answered once.
 """
 
@@ -14,18 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from adlake.operators.metrics import decode_records, delivery_results
+from adlake.session import stream_id
 
 
 def publish_batch(outcomes: DataFrame, store: str, answers: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function publishing one delivery and writing its answers."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_records(batch)
+        decoded, delivery = decode_records(batch), f"{stream_id(batch.sparkSession)}-{batch_id}"
         decoded.where("well_formed").select("namespace", "name", "at", "value").write.mode("overwrite").parquet(
-            f"{store}/delivery={batch_id}"
+            f"{store}/delivery={delivery}"
         )
         delivery_results(decoded, outcomes).sortWithinPartitions("batch_id", "pos").write.mode("overwrite").parquet(
-            f"{answers}/delivery={batch_id}"
+            f"{answers}/delivery={delivery}"
         )
 
     return publish

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import pathlib
 
 from pyspark.sql import functions as F
 
-from adlake.session import run_folder
+from adlake.session import ANY_AGE, run_folder
 from adlake.streaming import counters
 from adlake.streaming.alarms import live_alarms
 from adlake.operators.alarms import threshold_alarms
@@ -37,7 +39,7 @@ def test_counter_restart_counts_each_minute_once(spark):
         _append(spark, feed, c, EVENTS)
     counters.start_counter(stream(), "impressions", store, ckpt).awaitTermination()
     _append(spark, feed, chunks[2], EVENTS)
-    for m in (7, 8):
+    for m in (17, 18):
         _append(spark, feed, [(None, None, None, t0 + dt.timedelta(minutes=m), None, True)], EVENTS)
     counters.start_counter(stream(), "impressions", store, ckpt).awaitTermination()
     counters.start_counter(stream(), "impressions", store, ckpt).awaitTermination()
@@ -59,7 +61,7 @@ def test_live_alarms_equal_batch_alarms(spark):
     for i in range(0, len(rows), 5):
         _append(spark, feed, rows[i:i + 5], schema)
     last = max(r[3] for r in rows)
-    for m in range(10, 15):
+    for m in range(20, 25):
         _append(spark, feed, [("", "", [], last + dt.timedelta(minutes=m), 0.0)], schema)
     rules = spark.createDataFrame(
         [("r", "Ingest/Delivery", "IncomingRecords", "DeliveryStreamName", "s", "Average", "GreaterThanThreshold",
@@ -92,3 +94,21 @@ def test_event_stream_reader_and_metric_union(spark):
     assert {r.impression_id for r in rows} == {"i1", "i2"} and all(r.arrived_at is not None for r in rows)
     a = spark.createDataFrame([("N", "x", t0, 1.0)], "namespace string, name string, at timestamp, value double")
     assert counters.union_metrics(a, a, a).count() == 3
+
+
+def test_late_minutes_old_files_and_new_checkpoints(spark):
+    """A minute two batches late counts; files with old times load; a new checkpoint neither drops nor doubles minutes."""
+    run = run_folder(spark, "test-late")
+    feed, store = f"{run}/feed", f"{run}/store"
+    t0 = dt.datetime(2026, 6, 25, 10, 0, 5)
+    for minute in (1, 3, 5, 1, 30, 31):  # the second arrival of minute 1 comes late
+        _append(spark, feed, [("a", "X", None, t0 + dt.timedelta(minutes=minute), 1, minute >= 30)], EVENTS)
+    schema = spark.createDataFrame([], EVENTS).schema
+    for path in pathlib.Path(feed).glob("*.parquet"):
+        os.utime(path, (path.stat().st_mtime - 30 * 86_400,) * 2)
+    for checkpoint in ("first", "second"):
+        stream = spark.readStream.schema(schema).options(maxFilesPerTrigger=1, maxFileAge=ANY_AGE).parquet(feed)
+        counters.start_counter(stream, "impressions", store, f"{run}/{checkpoint}").awaitTermination()
+        got = sorted((r.at.minute, r.value) for r in counters.read_store(spark, store).collect())
+        assert got == [(1, 2.0), (3, 1.0), (5, 1.0)]
+    assert spark.read.parquet(store).count() == 6
