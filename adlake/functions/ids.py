@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A UUID in its 8-4-4-4-12 hexadecimal form, either case; the version is not checked.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 # Forms the traffic lookup accepts for an ad ID: hyphenated, in braces, as a URN, or 32 bare digits.
 _HEX = "[0-9a-fA-F]"
 _HYPHENATED = f"{_HEX}{{8}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{4}}-{_HEX}{{12}}"
-LOOKUP_ID_PATTERN = rf"^(?:(?i:urn:uuid:)({_HYPHENATED})|\{{({_HYPHENATED})\}}|({_HYPHENATED})|({_HEX}{{32}}))$"
+LOOKUP_ID_PATTERN = rf"^(?:(?i:urn:uuid:)({_HYPHENATED})|\{{({_HYPHENATED})\}}|({_HYPHENATED})|({_HEX}{{32}}))\z"
 
 
 def _c(c: Column | str) -> Column:

@@ -21,10 +21,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted text forms (ASCII digits only).
-LAKE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-WIRE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?$"
-METRIC_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+LAKE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+WIRE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?\z"
+METRIC_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+SURROUNDING_SPACE = r"^\s+|\s+\z"
+DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _as_utc(text: Column) -> Column:
@@ -38,7 +39,7 @@ def _checked(text: Column, pattern: str) -> Column:
 
 def lake_time(text: Column | str) -> Column:
     """``occurred_at`` as the lake load reads it; null when unreadable."""
-    t = F.trim(F.col(text) if isinstance(text, str) else text)
+    t = F.regexp_replace(F.col(text) if isinstance(text, str) else text, SURROUNDING_SPACE, "")
     return _checked(t, LAKE_TIME_PATTERN)
 
 
@@ -79,6 +80,7 @@ def period_start(ts: Column | str, seconds: int) -> Column:
     return F.timestamp_micros(epoch - F.pmod(epoch, step))
 
 
-def epoch_seconds(ts: Column | str) -> Column:
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.unix_seconds(c)
+def month_start(year: int, month: int) -> Column:
+    """The first instant of a UTC month; ``month`` may be 13 for the January after the year."""
+    parts = [F.lit(n) for n in (year + (month - 1) // 12, (month - 1) % 12 + 1, 1, 0, 0, 0)]
+    return F.make_timestamp(*parts, F.lit("UTC"))

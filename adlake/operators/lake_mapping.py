@@ -26,7 +26,7 @@ def conform(df: DataFrame, kind: str) -> DataFrame:
     cols: list[Column] = []
     for f in target.fields:
         c = F.col(f.name) if f.name in df.columns else F.lit(None)
-        cols.append(c.cast(f.dataType).alias(f.name))
+        cols.append(c.try_cast(f.dataType).alias(f.name))
     return df.select(*cols)
 
 
@@ -42,6 +42,7 @@ def to_lake(raw: DataFrame, kind: str, *, year: Column | None = None, month: Col
             year, month = F.col("partition_0").try_cast("int"), F.col("partition_1").try_cast("int")
         else:
             year, month = F.year("arrived_at"), F.month("arrived_at")
-    ids = [F.col(f) for f in EVENT_FIELDS[kind] if f != "occurred_at"]
-    mapped = raw.select(*ids, lake_time("occurred_at").alias("occurred_at"), year.alias("year"), month.alias("month"))
-    return conform(mapped, kind)
+    typed = raw.select(*[c for c in EVENT_FIELDS[kind] if c != "occurred_at"], lake_time("occurred_at").alias("occurred_at"),
+                       year.alias("year"), month.alias("month"))
+    mapping = [(f.name, f.name, f.dataType.simpleString()) for f in LAKE[kind].fields if f.name in typed.columns]
+    return conform(apply_mapping(typed, mapping), kind)

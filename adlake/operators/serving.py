@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from adlake.functions.ids import canonical_lookup_id
 from adlake.functions.times import DAY_PATTERN
 
-LIMIT_PATTERN = r"^[+-]?[0-9]+$"
+LIMIT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def upsert_by_key(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:

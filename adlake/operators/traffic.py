@@ -42,13 +42,12 @@ def day_slice(
     """
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col(ts) >= F.lit(dt.datetime.combine(start, dt.time())))
+        cond = cond & (F.col(ts) >= F.lit(dt.datetime.combine(start, dt.time(), dt.UTC)))
     if end is not None:
-        bound = F.lit(dt.datetime.combine(end, dt.time()))
+        bound = F.lit(dt.datetime.combine(end, dt.time(), dt.UTC))
         cond = cond & ((F.col(ts) <= bound) if closed else (F.col(ts) < bound))
     if partitioned and start is not None and end is not None:
-        last = end if closed else end - dt.timedelta(days=1)
-        months = _months(start, max(start, last))
+        months = _months(start, max(start, end - dt.timedelta(days=1)))
         cond = cond & F.struct("year", "month").isin(*[F.struct(F.lit(y), F.lit(m)) for y, m in months])
     return df.where(cond)
 
@@ -113,22 +112,3 @@ def daily_ctr(traffic: DataFrame) -> DataFrame:
     """
     rate: Column = F.try_divide(F.col("clicks").cast("double"), (F.col("impressions") + F.col("clicks")).cast("double"))
     return traffic.withColumn("clickthrough_rate", rate)
-
-
-def daily_unclicked(flagged: DataFrame) -> DataFrame:
-    """Unclicked advertising rows per ``(ad_id, day)``, as ``impressions``."""
-    return flagged.where(~F.col("clicked")).groupBy("ad_id", "day").agg(F.count(F.lit(1)).alias("impressions"))
-
-
-def daily_clicked(flagged: DataFrame) -> DataFrame:
-    """Clicked advertising rows per ``(ad_id, day)``, as ``clicks``, on the impression's day."""
-    return flagged.where(F.col("clicked")).groupBy("ad_id", "day").agg(F.count(F.lit(1)).alias("clicks"))
-
-
-def join_daily_counts(unclicked: DataFrame, clicked: DataFrame) -> DataFrame:
-    """Inner join of the two daily counts: ad-days with only one side drop out.
-
-    ``ad_traffic`` computes the same in a single aggregate; this form states
-    the rule in two aggregates and a join.
-    """
-    return unclicked.join(clicked, ["ad_id", "day"], "inner").select("ad_id", "day", "impressions", "clicks")

@@ -10,27 +10,20 @@ kept as a separate job to show that duplication.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlake.functions.times import month_start
 from adlake.operators.attribution import attribute_clicks
 from adlake.plans.lake_jobs import LakePaths, build_lake
 from adlake.sources.lake import read_advertising, read_lake
 
 
-def _next_month(year: int, month: int) -> tuple[int, int]:
-    return (year + 1, 1) if month == 12 else (year, month + 1)
-
-
 def month_rows(spark: SparkSession, paths: LakePaths, year: int, month: int) -> DataFrame:
     """Advertising rows whose impression falls in the UTC month, stamped with it."""
-    ny, nm = _next_month(year, month)
-    start, end = dt.datetime(year, month, 1), dt.datetime(ny, nm, 1)
     arrived_since = (F.col("year") > year) | ((F.col("year") == year) & (F.col("month") >= month))
     imp = read_lake(spark, paths.lake("impressions"), "impressions").where(
-        arrived_since & (F.col("occurred_at") >= F.lit(start)) & (F.col("occurred_at") < F.lit(end))
+        arrived_since & (F.col("occurred_at") >= month_start(year, month)) & (F.col("occurred_at") < month_start(year, month + 1))
     )
     clk = read_lake(spark, paths.lake("clicks"), "clicks")
     return attribute_clicks(imp, clk).select(
@@ -80,9 +73,11 @@ def rebuilt_advertising(spark: SparkSession, tables: str) -> DataFrame:
     return read_advertising(spark, paths.advertising)
 
 
-def appended_advertising(spark: SparkSession, tables: str) -> DataFrame:
-    """Run the all-history append for each impression month and read the duplicated table."""
+def appended_advertising(
+    spark: SparkSession, tables: str, months: tuple[tuple[int, int], ...] = ((2026, 6), (2026, 7))
+) -> DataFrame:
+    """Run the all-history append once for each run month and read the duplicated table."""
     paths = build_lake(spark, tables, "advertising-all-history")
-    for y, m in impression_months(spark, paths):
+    for y, m in months:
         append_all_history(spark, paths, y, m)
     return read_advertising(spark, paths.advertising)

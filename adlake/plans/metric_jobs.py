@@ -27,8 +27,3 @@ def published_results(spark: SparkSession, tables: str) -> DataFrame:
     use_utc(spark)
     store = run_folder(spark, "publish-metrics") + "/metrics"
     return publish(read_table(spark, tables, "metric_records"), read_table(spark, tables, "publish_outcomes"), store)
-
-
-def stored_metrics(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).select("namespace", "name", "at", "value")
-

@@ -21,6 +21,7 @@ from adlake.operators.traffic import ad_traffic, day_slice
 from adlake.plans.advertising import rebuild_month
 from adlake.plans.lake_jobs import LakePaths, build_lake
 from adlake.schemas import AD_TRAFFIC
+from adlake.session import cut_lineage
 from adlake.sources.lake import read_advertising
 from adlake.sources.tables import read_table
 
@@ -52,7 +53,7 @@ def day_updates(spark: SparkSession, paths: LakePaths, days: list[dt.date]) -> D
 
 def upsert_days(spark: SparkSession, paths: LakePaths, days: list[dt.date]) -> DataFrame:
     """Upsert the run days' traffic into the serving table; returns the updates."""
-    updates = day_updates(spark, paths, days)
+    updates = cut_lineage(day_updates(spark, paths, days))
     texts = [d.isoformat() for d in days]
     current = read_serving(spark, paths.serving).where(F.col("day").isin(texts))
     merged = upsert_by_key(current, updates, ["ad_id", "day"])

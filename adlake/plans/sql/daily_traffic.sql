@@ -1,11 +1,7 @@
--- Two aggregates joined on (ad_id, day): unclicked rows and clicked rows per impression day.
-WITH flagged AS (
-  SELECT ad_id, strftime(impression_at, '%Y-%m-%d') AS day, click_at IS NOT NULL AS clicked
-  FROM advertising_rows WHERE impression_at IS NOT NULL
-), unclicked AS (
-  SELECT ad_id, day, count(*) AS impressions FROM flagged WHERE NOT clicked GROUP BY ad_id, day
-), clicked AS (
-  SELECT ad_id, day, count(*) AS clicks FROM flagged WHERE clicked GROUP BY ad_id, day
-)
-SELECT u.ad_id, u.day, u.impressions, c.clicks
-FROM unclicked u JOIN clicked c ON u.ad_id = c.ad_id AND u.day = c.day
+-- Per ad and impression day: impressions nobody clicked, and clicks; ad-days that have both.
+SELECT ad_id, strftime(impression_at, '%Y-%m-%d') AS day,
+       count(*) - count(click_at) AS impressions, count(click_at) AS clicks
+FROM advertising_rows
+WHERE impression_at IS NOT NULL
+GROUP BY ALL
+HAVING count(click_at) BETWEEN 1 AND count(*) - 1

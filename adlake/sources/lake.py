@@ -13,10 +13,5 @@ def read_lake(spark: SparkSession, root: str, kind: str) -> DataFrame:
     return spark.read.schema(LAKE[kind]).orc(root).select(*LAKE[kind].fieldNames())
 
 
-def write_lake(df: DataFrame, root: str) -> None:
-    """Append lake rows as ORC partitioned by year and month; nothing is deduplicated."""
-    df.write.mode("append").partitionBy("year", "month").orc(root)
-
-
 def read_advertising(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(ADVERTISING).orc(root).select(*ADVERTISING.fieldNames())

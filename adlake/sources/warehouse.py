@@ -3,7 +3,10 @@ and staged CSV files with an explicit null marker and millisecond times."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adlake.sources.catalog import register_external_table
@@ -12,6 +15,8 @@ WAREHOUSE_DATABASE = "warehouse"
 BUCKETS = 16
 NULL_MARK = "\\N"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
+# How a stage writes characters that a CSV line can't hold as they are; in this order, and read back in reverse.
+_CODES = (("%", "%25"), ("\\", "%5C"), ("\n", "%0A"), ("\r", "%0D"))
 
 
 def ensure_table(spark: SparkSession, name: str, schema: StructType, location: str,
@@ -30,19 +35,38 @@ def append(df: DataFrame, table: str) -> None:
     df.write.insertInto(table)
 
 
+def _texts(df: DataFrame, change: Callable[[Column], Column], partition: str | None = None) -> DataFrame:
+    return df.select(*[change(F.col(n)).alias(n) if t == "string" and n != partition else F.col(n) for n, t in df.dtypes])
+
+
+def _one_line(text: Column) -> Column:
+    for mark, code in _CODES:
+        text = F.replace(text, F.lit(mark), F.lit(code))
+    return text
+
+
+def _as_it_was(text: Column) -> Column:
+    for mark, code in reversed(_CODES):
+        text = F.replace(text, F.lit(code), F.lit(mark))
+    return text
+
+
 def write_staged_csv(df: DataFrame, path: str, partition: str | None = None) -> None:
-    """Overwrite a positional CSV stage (no header, ``\\N`` for null, millisecond times)."""
-    w = df.write.mode("overwrite").option("nullValue", NULL_MARK).option("timestampFormat", TIME_FORMAT)
+    """Overwrite a positional CSV stage (no header, ``\\N`` for null, millisecond times).
+
+    Texts keep their outer white space.  Line breaks, backslashes and percent signs are written as ``%0A`` and
+    the like, so a row fills one line and no text equals the null marker.
+    """
+    w = _texts(df, _one_line, partition).write.mode("overwrite").options(
+        nullValue=NULL_MARK, timestampFormat=TIME_FORMAT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     if partition:
         w = w.partitionBy(partition)
     w.csv(path)
 
 
 def read_staged_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return (
-        spark.read.schema(schema)
-        .option("nullValue", NULL_MARK)
-        .option("timestampFormat", TIME_FORMAT)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    """The rows of a CSV stage, their texts as they were before staging."""
+    staged = spark.read.schema(schema).options(
+        nullValue=NULL_MARK, timestampFormat=TIME_FORMAT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+        mode="PERMISSIVE").csv(path)
+    return _texts(staged, _as_it_was)

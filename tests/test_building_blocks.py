@@ -1,4 +1,4 @@
-"""Smaller operators: split daily counts, single keyset pages, two-sided reconcile, stream publishing."""
+"""Smaller operators: single keyset pages, two-sided reconcile, stream publishing."""
 
 from __future__ import annotations
 
@@ -8,26 +8,11 @@ from pyspark.sql import functions as F
 from adlake.operators.metrics import decode_records, delivery_results
 from adlake.operators.reconcile import reconcile
 from adlake.operators.serving import traffic_page
-from adlake.operators.traffic import (
-    ad_traffic,
-    daily_clicked,
-    daily_unclicked,
-    flag_clicked,
-    join_daily_counts,
-)
-from adlake.plans.traffic_reports import attributed_rows
 from adlake.session import run_folder
 from adlake.streaming.publisher import start_publisher
 from tests.compare import assert_same, rows_of
 
 
-def test_two_aggregates_and_join_equal_single_aggregate(spark, sf001):
-    adv = attributed_rows(spark, sf001).where(F.col("impression_at").isNotNull())
-    flagged = flag_clicked(adv)
-    split = join_daily_counts(daily_unclicked(flagged), daily_clicked(flagged))
-    assert_same(rows_of(split), rows_of(ad_traffic(adv)))
-
-
 def test_single_page(spark):
     store = spark.createDataFrame(
         [("a", f"2019-06-{d:02d}", d, 1) for d in range(1, 8)] + [("b", "2019-06-03", 1, 1)],
