@@ -25,21 +25,22 @@ WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_WHI
 #: Words of more bytes are merged step by step in tables, since a recursive query keeps every step's rows.
 LONG_WORD = 128
 #: Distinct words encoded by one query.
-WORDS_AT_ONCE = 100_000
+WORDS_AT_ONCE = 50_000
 
+#: ``place`` is a word's number and, in its lower 20 bits, a token's position in the word.
 _RECURSIVE = """
-WITH RECURSIVE state(word, pos, id, step) AS (
-    SELECT word, pos, id, 0 FROM parts
+WITH RECURSIVE state(place, id, step) AS (
+    SELECT (word::BIGINT << 20) + pos, id, 0 FROM parts
     UNION ALL
-    SELECT s.word, s.pos, CASE WHEN s.pos = (b.best >> 20) & 1048575 THEN (b.best >> 40)::INT ELSE s.id END, s.step + 1
+    SELECT s.place, CASE WHEN s.place & 1048575 = (b.best >> 20) & 1048575 THEN (b.best >> 40)::INT ELSE s.id END, s.step + 1
     FROM state s JOIN (
-        SELECT p.word, min((m.merged::BIGINT << 40) + (p.pos::BIGINT << 20) + p.next_pos) AS best
-        FROM (SELECT word, pos, id, lead(pos) OVER w AS next_pos, lead(id) OVER w AS next_id
-              FROM state WINDOW w AS (PARTITION BY word ORDER BY pos)) p
+        SELECT p.place >> 20 AS word, min((m.merged::BIGINT << 40) + ((p.place & 1048575) << 20) + (p.next_place & 1048575)) AS best
+        FROM (SELECT place, id, lead(place) OVER w AS next_place, lead(id) OVER w AS next_id FROM state WINDOW w AS (ORDER BY place)) p
         JOIN merges m ON m.first = p.id AND m.second = p.next_id
-        GROUP BY p.word) b ON s.word = b.word
-    WHERE s.pos <> b.best & 1048575)
-SELECT word, id FROM state QUALIFY step = max(step) OVER (PARTITION BY word) ORDER BY word, pos"""
+        WHERE p.place >> 20 = p.next_place >> 20
+        GROUP BY p.place >> 20) b ON s.place >> 20 = b.word
+    WHERE s.place & 1048575 <> b.best & 1048575)
+SELECT (place >> 20)::INT AS word, id FROM state QUALIFY step = max(step) OVER (PARTITION BY place >> 20) ORDER BY place"""
 
 #: One round for long words: every occurrence of the lowest-ranked pair, from the left, without overlaps.
 _ROUND = """
@@ -70,7 +71,7 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         merges = [(ranks[token[:i]], ranks[token[i:]], rank) for token, rank in ranks.items()
                   for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks]
         self._table("merges", pd.DataFrame(merges, columns=["first", "second", "merged"], dtype=np.int32))
