@@ -40,6 +40,19 @@ def traffic_lookups(spark: SparkSession, tables: str) -> DataFrame:
     return traffic_pages(read_table(spark, tables, "traffic_store"), read_table(spark, tables, "lookup_requests"))
 
 
+def with_clickthrough(answers: DataFrame) -> DataFrame:
+    """Lookup answers whose days also carry ``clickthrough_rate = clicks / (impressions + clicks)``; null if both are 0."""
+    rated = lambda day: F.struct(
+        day["day"].alias("day"), day["impressions"].alias("impressions"), day["clicks"].alias("clicks"),
+        F.try_divide(day["clicks"].cast("double"), (day["impressions"] + day["clicks"]).cast("double")).alias("clickthrough_rate"))
+    return answers.withColumn("days", F.transform("days", rated))
+
+
+def traffic_lookups_with_rate(spark: SparkSession, tables: str) -> DataFrame:
+    """Every traffic lookup request answered with a clickthrough rate for each day."""
+    return with_clickthrough(traffic_lookups(spark, tables))
+
+
 def serving_versus_lake(spark: SparkSession, tables: str) -> DataFrame:
     """Stored serving rows against daily traffic recomputed from the lake, for the scheduled days.
 

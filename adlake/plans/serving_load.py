@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlake.operators.serving import upsert_by_key
+from adlake.operators.serving import traffic_pages, upsert_by_key
 from adlake.operators.traffic import ad_traffic, day_slice
 from adlake.plans.advertising import rebuild_month
 from adlake.plans.lake_jobs import LakePaths, build_lake
@@ -74,6 +74,11 @@ def rebuild_months_of(spark: SparkSession, paths: LakePaths, days: list[dt.date]
         rebuild_month(spark, paths, y, m)
 
 
+def lookups_after_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Every traffic lookup request answered against the serving table as the daily load leaves it."""
+    return traffic_pages(loaded_serving_table(spark, tables), read_table(spark, tables, "lookup_requests"))
+
+
 def loaded_serving_table(spark: SparkSession, tables: str) -> DataFrame:
     """Seed the serving table, load every scheduled day, load the first day again, read it."""
     paths = build_lake(spark, tables, "load-ad-traffic")
