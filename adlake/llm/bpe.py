@@ -25,7 +25,7 @@ WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_WHI
 #: Words of more bytes are merged step by step in tables, since a recursive query keeps every step's rows.
 LONG_WORD = 128
 #: Distinct words encoded by one query.
-WORDS_AT_ONCE = 50_000
+WORDS_AT_ONCE = 20_000
 
 #: ``place`` is a word's number and, in its lower 20 bits, a token's position in the word.
 _RECURSIVE = """

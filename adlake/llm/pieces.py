@@ -17,7 +17,7 @@ class PieceCache:
     Once more than ``kept`` pieces are remembered, all are forgotten before the next batch.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], kept: int = 800_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], kept: int = 500_000):
         self.encode_pieces, self.kept = encode, kept
         self._forget()
 
