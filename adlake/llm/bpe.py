@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import duckdb
 import numpy as np
@@ -13,7 +13,6 @@ import pandas as pd
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adlake.llm.frames import read_corpus
 from adlake.llm.pieces import PieceCache, gathered
@@ -160,37 +159,60 @@ def codec(rank_file: str) -> Codec:
     return _codecs[rank_file]
 
 
-def encoded(docs: DataFrame, rank_file: str, batch: int = 4_000_000) -> DataFrame:
-    """Token ids of every text and what they decode to: (doc_id, ids, decoded).
+def _with_codec(rows: DataFrame, rank_file: str, column: str, handle: Callable[[Codec, list], dict[str, list]], schema: str,
+                size: Callable[[pd.Series], pd.Series], batch: int) -> DataFrame:
+    """``doc_id`` and what ``handle`` makes of ``column``, about ``batch`` characters or ids at a time.
 
-    ``rank_file`` is the path of the vocabulary's rank file on the driver; Spark ships it to the executors.
-    One row per input row; null and empty texts have no ids.  Texts are handled ``batch`` characters at a time.
+    All work on a row happens in one Python worker, so that a task never keeps a second codec in memory.
     """
-    docs.sparkSession.sparkContext.addFile(rank_file)
+    rows.sparkSession.sparkContext.addFile(rank_file)
     name = os.path.basename(rank_file)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = codec(name)
-        for rows in batches:
-            texts = rows["text"].fillna("")
-            for _, part in texts.groupby(texts.str.len().cumsum() // batch):
-                ids = coder.encode(part.tolist())
-                yield pd.DataFrame({"doc_id": rows["doc_id"].loc[part.index], "ids": ids, "decoded": coder.decode(ids)})
+        for found in batches:
+            for _, part in found.groupby(size(found[column]).cumsum() // batch):
+                yield pd.DataFrame({"doc_id": part["doc_id"], **handle(coder, part[column].tolist())})
+
+    return rows.select("doc_id", column).mapInPandas(run, f"doc_id long, {schema}")
+
+
+def _characters(texts: pd.Series) -> pd.Series:
+    return texts.str.len().fillna(0)
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids array<int>, decoded binary")
 
+def encoded(docs: DataFrame, rank_file: str, batch: int = 2_000_000) -> DataFrame:
+    """Token ids of every text: (doc_id, ids).
+
+    ``rank_file`` is the path of the vocabulary's rank file on the driver; Spark ships it to the executors.
+    One row per input row; null and empty texts have no ids.
+    """
+    return _with_codec(docs, rank_file, "text", lambda coder, texts: {"ids": coder.encode([t or "" for t in texts])},
+                       "ids array<int>", _characters, batch)
 
-def token_digests(docs: DataFrame, rank_file: str) -> DataFrame:
-    """Number and digest of each document's ids, and a digest of what they decode to.
+
+def decoded(tokens: DataFrame, rank_file: str, batch: int = 500_000) -> DataFrame:
+    """The bytes that the ids of every row of (doc_id, ids) stand for: (doc_id, decoded).
+
+    One row per input row; null and empty ids stand for no bytes.
+    """
+    return _with_codec(tokens, rank_file, "ids", lambda coder, ids: {"decoded": coder.decode([() if i is None else i for i in ids])},
+                       "decoded binary", lambda ids: ids.map(lambda i: 0 if i is None else len(i)), batch)
+
+
+def token_digests(docs: DataFrame, rank_file: str, batch: int = 2_000_000) -> DataFrame:
+    """Encode every text and decode its ids: (doc_id, n_tokens, ids_sha256, decoded_sha256).
 
     Ids are hashed as little-endian unsigned 32-bit integers.
     """
-    @F.pandas_udf("string")
-    def ids_sha256(sequences: pd.Series) -> pd.Series:
-        return pd.Series([hashlib.sha256(np.asarray(ids, dtype="<u4").tobytes()).hexdigest() for ids in sequences])
+    sha256 = lambda data: hashlib.sha256(data).hexdigest()
+
+    def digests(coder: Codec, texts: list[str | None]) -> dict[str, list]:
+        ids = coder.encode([t or "" for t in texts])
+        return {"n_tokens": [len(i) for i in ids], "ids_sha256": [sha256(i.astype("<u4").tobytes()) for i in ids],
+                "decoded_sha256": [sha256(d) for d in coder.decode(ids)]}
 
-    return encoded(docs, rank_file).select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                                           ids_sha256("ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return _with_codec(docs, rank_file, "text", digests, "n_tokens long, ids_sha256 string, decoded_sha256 string", _characters, batch)
 
 
 def multilingual_ranks() -> str:

@@ -36,7 +36,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document: (doc_id, ids)."""
-    return bpe.encoded(docs, bpe.multilingual_ranks()).select("doc_id", "ids")
+    return bpe.encoded(docs, bpe.multilingual_ranks())
 
 
 STAGES = [

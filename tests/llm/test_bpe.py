@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
+import struct
 
 import pytest
 import tiktoken
@@ -37,6 +39,17 @@ def test_same_ids_as_the_library(coder):
 def test_every_row_is_encoded(spark):
     rows = [(1, "hello there"), (1, "hello there"), (None, None), (3, ""), (4, "long word " * 30_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    out = sorted(bpe.encoded(docs, bpe.multilingual_ranks()).collect(), key=lambda r: r.doc_id or 0)
+    ranks = bpe.multilingual_ranks()
+    out = sorted(bpe.decoded(bpe.encoded(docs, ranks), ranks).collect(), key=lambda r: r.doc_id or 0)
     assert [(r.doc_id, bytes(r.decoded).decode()) for r in out] == [(None, ""), *rows[:2], *rows[3:]]
-    assert bpe.token_digests(docs.limit(0), bpe.multilingual_ranks()).collect() == []
+    assert bpe.token_digests(docs.limit(0), ranks).collect() == []
+
+
+def test_digests_of_ids_and_decoded_bytes(spark, coder):
+    rows = [(1, "hello there"), (2, None), (3, "")]
+    out = {r.doc_id: r for r in bpe.token_digests(spark.createDataFrame(rows, "doc_id long, text string"), bpe.multilingual_ranks()).collect()}
+    for doc_id, text in rows:
+        ids = coder.encode([text or ""])[0].tolist()
+        assert out[doc_id].n_tokens == len(ids)
+        assert out[doc_id].ids_sha256 == hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest()
+        assert out[doc_id].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
