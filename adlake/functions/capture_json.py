@@ -36,8 +36,10 @@ def with_json_object(df: DataFrame, text: str, out: str) -> DataFrame:
     """``df`` plus ``out``: ``map<string, variant>`` of ``text`` when it is exactly one JSON object.
 
     The text is parsed once, into a column of its own; the object is then
-    taken from that column, so no expression repeats the parse.
+    taken from that column, so no expression repeats the parse.  Of a key that
+    an object repeats the last value counts.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(","), F.lit(_END_MARK_JSON), F.lit("]")))
     parts = F.col("_json_parts")
     complete = (F.array_size(parts) == 2) & (

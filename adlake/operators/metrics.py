@@ -128,9 +128,9 @@ def exact_percentile(
     v(floor h) + (h - floor h) (v(ceil h) - v(floor h)).  A group of up to
     ``2 * accuracy`` values is gathered whole.  For a larger group a sketch
     (rank error n / accuracy) gives two values whose ranks bracket the target
-    ranks; values below the lower one are only counted and just the values
-    between the two (about 6 n / accuracy) are gathered and sorted.  No task
-    holds more than that, however crowded a group is.
+    ranks; values below the lower one are only counted and just the distinct
+    values between the two, with their counts, are gathered and sorted (about
+    6 n / accuracy at most, however often a value repeats).
     """
     margin = 3.0 / accuracy
     whole = 2 * accuracy
@@ -144,22 +144,26 @@ def exact_percentile(
         F.when(F.col("_n") > whole, F.col("_b")[0]).alias("_lo"),
         F.when(F.col("_n") > whole, F.col("_b")[1]).alias("_hi"),
     )
+    tallied = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_times"))
     cond = None
     for k in keys:
-        c = df[k].eqNullSafe(stats[f"_k_{k}"])
+        c = tallied[k].eqNullSafe(stats[f"_k_{k}"])
         cond = c if cond is None else cond & c
-    joined = df.where(F.col(value).isNotNull()).join(stats, cond)
+    joined = tallied.join(stats, cond)
     inside = F.col("_lo").isNull() | F.col(value).between(F.col("_lo"), F.col("_hi"))
     gathered = joined.groupBy(*keys).agg(
         F.first("_n").alias("_n"),
-        F.count_if(F.col("_lo").isNotNull() & (F.col(value) < F.col("_lo"))).alias("_below"),
-        F.array_sort(F.collect_list(F.when(inside, F.col(value)))).alias("_vals"),
+        F.sum(F.when(F.col("_lo").isNotNull() & (F.col(value) < F.col("_lo")), F.col("_times")).otherwise(0)).alias("_below"),
+        F.array_sort(F.collect_list(F.when(inside, F.struct(F.col(value).alias("v"), F.col("_times").alias("n"))))).alias("_vals"),
     )
     h = F.lit(q) * (F.col("_n") - 1)
-    lo_rank = F.floor(h) - F.col("_below")
-    hi_rank = F.ceil(h) - F.col("_below")
-    v_lo = F.try_element_at("_vals", (lo_rank + 1).cast("int"))
-    v_hi = F.try_element_at("_vals", (hi_rank + 1).cast("int"))
+
+    def at_rank(rank: Column) -> Column:
+        start = F.struct(F.col("_below").alias("upto"), F.lit(None).cast(df.schema[value].dataType).alias("v"))
+        step = lambda acc, x: F.struct((acc["upto"] + x["n"]).alias("upto"), F.when(acc["upto"] <= rank, x["v"]).otherwise(acc["v"]).alias("v"))
+        return F.aggregate("_vals", start, step)["v"]
+
+    v_lo, v_hi = at_rank(F.floor(h)), at_rank(F.ceil(h))
     return gathered.select(*keys, (v_lo + (h - F.floor(h)) * (v_hi - v_lo)).alias(value))
 
 

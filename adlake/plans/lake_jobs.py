@@ -10,6 +10,7 @@ see only committed files.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +33,19 @@ MAX_FILES_PER_TRIGGER = 1_000
 
 @dataclass(frozen=True)
 class LakePaths:
-    """Folders of one deployment: raw landing, lake tables, checkpoints."""
+    """Folders of one deployment (raw landing, lake tables, checkpoints) and the catalog database of its warehouse.
+
+    Without a ``database`` the warehouse gets one named for ``root``, so deployments that share a catalog never
+    touch each other's tables.  ``buckets`` is the number that a day of each new warehouse table is split into.
+    """
 
     root: str
+    database: str = ""
+    buckets: int = 16
+
+    @property
+    def warehouse_database(self) -> str:
+        return self.database or f"warehouse_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
 
     def raw(self, kind: str) -> str:
         return f"{self.root}/raw/{kind}"

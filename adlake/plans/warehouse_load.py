@@ -12,7 +12,7 @@
 
 Every load checks the table's ``NOT NULL`` and length rules before writing
 and sets violating rows aside (or fails, if asked).  All run days of one
-table are sliced, checked and appended in one pass, each row tagged with its
+table are sliced, checked and written in one pass, each row tagged with its
 load day; the result equals loading the days one by one, and the per-day
 counts come from one aggregate.
 """
@@ -37,7 +37,7 @@ from adlake.schemas import ADVERTISING, LAKE
 from adlake.session import cut_lineage
 from adlake.sources.lake import read_advertising, read_lake
 from adlake.sources.raw import read_raw
-from adlake.sources.warehouse import append, ensure_table, read_staged_csv, write_staged_csv
+from adlake.sources.warehouse import ensure_table, read_staged_csv, replace_days, write_staged_csv
 
 # Table -> (lake source, time column) for staged and direct loads; raw loads read raw folders.
 STAGED = {"impressions": ("impressions", "occurred_at"), "clicks": ("clicks", "occurred_at"),
@@ -116,7 +116,10 @@ def load_table(
     staged: bool = False,
     on_violation: str = "fail",
 ) -> DataFrame:
-    """Check and append sliced rows (with ``load_day`` and an optional ``_refused`` reason).
+    """Check and load sliced rows (with ``load_day`` and an optional ``_refused`` reason).
+
+    A day that was loaded before is replaced, so a repeated run counts once; a repeated day without any rows
+    leaves the earlier ones in place.
 
     ``on_violation`` is ``fail`` (raise before writing anything) or
     ``set_aside`` (load the other rows, keep refused ones with their reason).
@@ -138,9 +141,10 @@ def load_table(
     refused = checked.where(F.col("_refused").isNotNull())
     if on_violation == "fail" and refused.limit(1).count() > 0:
         raise ConstraintViolation(f"rows for {name} break its constraints")
-    table = ensure_table(spark, name, schema, paths.warehouse(name))
-    append(checked.where(F.col("_refused").isNull()).select(*rules.columns), table)
-    refused.write.mode("append").parquet(paths.staging(f"set_aside/{name}"))
+    table = ensure_table(spark, paths.warehouse_database, name, schema, paths.warehouse(name), paths.buckets)
+    replace_days(checked.where(F.col("_refused").isNull()).select(*rules.columns, "load_day"), table, paths.buckets)
+    refused.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_day").parquet(
+        paths.staging(f"set_aside/{name}"))
     return checked.groupBy("load_day").agg(
         F.count_if(F.col("_refused").isNull()).alias("loaded"),
         F.count_if(F.col("_refused").isNotNull()).alias("set_aside"),
@@ -149,7 +153,7 @@ def load_table(
 
 def read_warehouse(spark: SparkSession, paths: LakePaths, name: str) -> DataFrame:
     """Rows of a warehouse table, read from its folder (unaffected by later catalog changes)."""
-    return spark.read.schema(_table_schema(name)).parquet(paths.warehouse(name))
+    return spark.read.schema(_table_schema(name)).parquet(paths.warehouse(name)).select(_table_schema(name).names)
 
 
 def _source(spark: SparkSession, paths: LakePaths, source: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Warehouse tables: Parquet tables bucketed on ``ad_id`` in the session catalog,
+"""Warehouse tables: Parquet tables in the session catalog, partitioned by load day and bucketed on ``ad_id``,
 and staged CSV files with an explicit null marker and millisecond times."""
 
 from __future__ import annotations
@@ -7,32 +7,47 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from adlake.sources.catalog import register_external_table
 
-WAREHOUSE_DATABASE = "warehouse"
-BUCKETS = 16
+LOAD_DAY = "load_day"
 NULL_MARK = "\\N"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 # How a stage writes characters that a CSV line can't hold as they are; in this order, and read back in reverse.
 _CODES = (("%", "%25"), ("\\", "%5C"), ("\n", "%0A"), ("\r", "%0D"))
 
 
-def ensure_table(spark: SparkSession, name: str, schema: StructType, location: str,
-                 database: str = WAREHOUSE_DATABASE, buckets: int = BUCKETS) -> str:
-    """Create ``database.name`` bucketed on ``ad_id`` over ``location`` unless it already points there."""
+def ensure_table(spark: SparkSession, database: str, name: str, schema: StructType, location: str, buckets: int) -> str:
+    """Create ``database.name`` over ``location``, partitioned by load day and bucketed on ``ad_id``, unless it is there.
+
+    A table of that name over another folder belongs to someone else and is never repointed.
+    """
     full = f"{database}.{name}"
     if spark.catalog.tableExists(full):
-        loc = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").where("col_name = 'Location'").collect()
-        if loc and loc[0].data_type.rstrip("/").endswith(location.rstrip("/").split(":", 1)[-1]):
-            return full
-    return register_external_table(spark, database, name, schema, "parquet", location, buckets=(buckets, "ad_id"))
+        there = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").where("col_name = 'Location'").first()
+        if not there or there.data_type.split(":", 1)[-1].strip("/") != location.split(":", 1)[-1].strip("/"):
+            raise RuntimeError(f"{full} exists over another folder than {location}")
+        return full
+    columns = StructType([*schema.fields, StructField(LOAD_DAY, DateType())])
+    # The folder must be there for its partitions to be listed; appending no rows creates it or leaves it as it is.
+    spark.createDataFrame([], columns).write.mode("append").partitionBy(LOAD_DAY).parquet(location)
+    return register_external_table(spark, database, name, columns, "parquet", location, [LOAD_DAY], buckets=(buckets, "ad_id"))
 
 
-def append(df: DataFrame, table: str) -> None:
-    """Append rows to a warehouse table; the table's bucketing applies to the new files."""
-    df.write.insertInto(table)
+def replace_days(df: DataFrame, table: str, buckets: int) -> None:
+    """Write rows that end with their load day; a day loaded before is replaced, other days stay.
+
+    Rows are gathered by day and bucket first, which keeps files few; adaptive execution splits a crowded bucket.
+    """
+    spark, mode = df.sparkSession, "spark.sql.sources.partitionOverwriteMode"
+    old = spark.conf.get(mode)
+    gathered = df.withColumn("_bucket", F.pmod(F.hash("ad_id"), F.lit(buckets))).hint("rebalance", LOAD_DAY, "_bucket").drop("_bucket")
+    spark.conf.set(mode, "dynamic")
+    try:
+        gathered.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(mode, old)
 
 
 def _texts(df: DataFrame, change: Callable[[Column], Column], partition: str | None = None) -> DataFrame:

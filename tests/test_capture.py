@@ -6,6 +6,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from adlake.operators import capture
 from tests import bruteforce as bf
@@ -136,3 +137,11 @@ def test_handmade_batches(spark):
     res = {r.request_id: r for r in capture.capture_results(df).collect()}
     assert res[10].failed_positions == [1, 2, 3, 4, 5, 6, 7, 8]
     assert res[10].accepted == 1 and res[1].failed_count == 0 and res[2].events == 500
+
+
+def test_repeated_key_keeps_its_batch(spark):
+    from adlake.functions.capture_json import field_text, with_json_object
+
+    # A made-up body that holds one key twice.
+    df = with_json_object(spark.createDataFrame([('{"a": "x", "b": "1", "a": "y"}',)], "body string"), "body", "obj")
+    assert [tuple(r) for r in df.select(field_text(F.col("obj"), "a"), field_text(F.col("obj"), "b")).collect()] == [("y", "1")]

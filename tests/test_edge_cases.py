@@ -158,7 +158,8 @@ def test_exact_percentile_bracketing_path(spark):
     big = [("big", float(v)) for v in np.round(rng.lognormal(3, 1, 20_000), 1)]
     small = [("small", float(v)) for v in (5.0, 1.0, 3.0)]
     nulls = [(None, float(v)) for v in range(50)]
-    df = spark.createDataFrame(big + small + nulls, "g string, value double")
+    same = [("same", 7.0)] * 5_000 + [("same", float(v)) for v in range(300)]
+    df = spark.createDataFrame(big + small + nulls + same, "g string, value double")
     got = {r.g: r.value for r in exact_percentile(df, ["g"], "value", 0.95, accuracy=50).collect()}
-    for g, rows in (("big", big), ("small", small), (None, nulls)):
+    for g, rows in (("big", big), ("small", small), (None, nulls), ("same", same)):
         assert got[g] == pytest.approx(float(np.percentile([v for _, v in rows], 95)), rel=1e-12), g

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from adlake.operators.lake_mapping import to_lake
@@ -108,8 +109,6 @@ def test_schema_merge_keeps_vanished_fields(spark):
 
 
 def test_load_fails_before_writing_on_violations(spark):
-    import pytest
-
     from adlake.operators.constraints import ConstraintViolation
     from adlake.plans.warehouse_load import load_table
 
@@ -124,7 +123,25 @@ def test_load_fails_before_writing_on_violations(spark):
         load_table(spark, paths, "impressions_spectrum", rows)
     counts = load_table(spark, paths, "impressions_spectrum", rows, on_violation="set_aside").collect()
     assert [(r.loaded, r.set_aside) for r in counts] == [(1, 1)]
-    assert spark.table("warehouse.impressions_spectrum").count() == 1
+    assert spark.table(f"{paths.warehouse_database}.impressions_spectrum").count() == 1
+
+
+def test_repeated_load_replaces_its_day_and_deployments_stay_apart(spark):
+    from adlake.plans.warehouse_load import load_table, read_warehouse
+
+    days = [dt.date(2026, 6, 29), dt.date(2026, 6, 30)]
+    # Made-up lake rows for the test, one for each day.
+    rows = spark.createDataFrame([(f"i{d.day}", "X", dt.datetime(2026, 6, d.day, 1), d) for d in days],
+                                 "impression_id string, ad_id string, occurred_at timestamp, load_day date")
+    first, second = LakePaths(run_folder(spark, "test-wh-first")), LakePaths(run_folder(spark, "test-wh-second"))
+    load_table(spark, first, "impressions_spectrum", rows)
+    load_table(spark, second, "impressions_spectrum", rows.limit(1))
+    load_table(spark, first, "impressions_spectrum", rows.where("load_day = '2026-06-30'"))
+    assert sorted(r.impression_id for r in read_warehouse(spark, first, "impressions_spectrum").collect()) == ["i29", "i30"]
+    assert spark.table(f"{first.warehouse_database}.impressions_spectrum").count() == 2
+    assert spark.table(f"{second.warehouse_database}.impressions_spectrum").count() == 1
+    with pytest.raises(RuntimeError, match="another folder"):
+        load_table(spark, LakePaths(run_folder(spark, "test-wh-third"), first.warehouse_database), "impressions_spectrum", rows)
 
 
 def test_bare_hour_folders_read_with_levels(spark):
