@@ -1,4 +1,4 @@
-"""Credentials in text, told from widely copied examples by how many owners hold them."""
+"""Credentials in text, told from widely copied examples by how many owners and texts hold them."""
 
 from __future__ import annotations
 
@@ -7,12 +7,14 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.llm.frames import checkpointed, free_names, read_corpus
+from adlake.llm.simhash import fingerprint, similar_groups
 from adlake.llm.spans import SPAN_TYPE, digest, joined, replaced
 
 KINDS = ("assign", "access", "hex", "key")
@@ -24,7 +26,7 @@ KEY_TAIL = re.compile(r"[A-Za-z0-9+/_-]*")
 KEY_HEAD = re.compile(r"[A-Za-z0-9+/_-]*\Z")
 #: A candidate key has this many characters and bits of entropy for each of them.
 KEY_CHARS, KEY_BITS = 20, 3.2
-#: A candidate held by more owners than this is a copied example.
+#: A candidate held by more owners than this, and by more texts that are no copies of each other, is a copied example.
 MAX_OWNERS = 1
 
 
@@ -64,6 +66,8 @@ def candidate_keys(text: str, certain: list[tuple[int, str, int]]) -> list[tuple
 def candidates(docs: DataFrame) -> DataFrame:
     """Each row's certain spans and candidate keys, with a hash of each key; texts are identified by their MD5.
 
+    ``print`` is the SimHash of a text that holds a key.
+
     ``docs`` has ``doc_id``, ``text`` and ``owner``; null texts count as empty.
     """
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -74,29 +78,44 @@ def candidates(docs: DataFrame) -> DataFrame:
                 certain = certain_spans(text)
                 keys = candidate_keys(text, certain)
                 hashes = [xxhash.xxh3_128_hexdigest(text[s:e].encode()) for s, _, e in keys]
-                out.append((certain, [(s, k, e, h) for (s, k, e), h in zip(keys, hashes)]))
+                out.append((certain, [(s, k, e, h) for (s, k, e), h in zip(keys, hashes)],
+                            np.uint64(fingerprint(text)).astype(np.int64) if keys else None))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "owner": batch["owner"], "content": batch["content"],
-                                "certain": [c for c, _ in out], "keys": [k for _, k in out]})
+                                "certain": [c for c, _, _ in out], "keys": [k for _, k, _ in out],
+                                "print": pd.array([p for _, _, p in out], dtype="Int64")})
 
     return (docs.select("doc_id", "owner", "text", F.md5(F.coalesce("text", F.lit(""))).alias("content"))
             .mapInPandas(scan, f"doc_id long, owner string, content string, certain {SPAN_TYPE}, "
-                               "keys array<struct<start:int,kind:string,end:int,value:string>>"))
+                               "keys array<struct<start:int,kind:string,end:int,value:string>>, print long"))
+
+
+def copied_examples(held: DataFrame, max_owners: int = MAX_OWNERS) -> DataFrame:
+    """Values that more than ``max_owners`` owners hold, in more than ``max_owners`` independent texts: (value).
+
+    ``held`` has ``value``, ``owner`` and the ``print`` of the text.  Exact and near copies of one text count as
+    one text, so a key isn't taken for an example because its document was copied.  Only texts whose values are
+    spread over several owners are compared with each other.
+    """
+    spread = lambda text: (F.countDistinct("owner") > max_owners) & (F.countDistinct(text) > max_owners)
+    wide = held.groupBy("value").agg(spread("print").alias("wide")).where("wide").select("value")
+    held = checkpointed(held.distinct().join(wide, "value"))
+    return (held.join(similar_groups(held.select("print")), "print", "left")
+            .withColumn("text", F.coalesce("root", "print"))
+            .groupBy("value").agg(spread("text").alias("wide")).where("wide").select("value"))
 
 
 def owned_keys(found: DataFrame, max_owners: int = MAX_OWNERS) -> DataFrame:
-    """Candidate keys that few owners hold, per text: (content, added).
+    """Candidate keys that are no copied examples, per text: (content, added).
 
-    Every key's documents and owners are counted over the whole corpus.  A key that more than ``max_owners``
-    owners hold is a copied example; the others look live.  Counts are aggregated per key and owner first,
-    so a key that is copied everywhere never gathers in one task.  A null owner counts as one owner.
+    Every key's owners and texts are counted over the whole corpus.  A null owner counts as one owner.
     """
-    keys = found.where(F.size("keys") > 0).select("content", F.coalesce("owner", F.lit("")).alias("owner"), F.explode("keys").alias("key"))
-    owners = (keys.groupBy(F.col("key.value").alias("value"), "owner").agg(F.count("*").alias("documents"))
-              .groupBy("value").agg(F.count("*").alias("owners"), F.sum("documents").alias("documents")))
-    live = owners.where(F.col("owners") <= max_owners).select("value")
+    keys = found.where(F.size("keys") > 0).select(
+        "content", "print", F.coalesce("owner", F.lit("")).alias("owner"), F.explode("keys").alias("key"))
+    examples = copied_examples(keys.select(F.col("key.value").alias("value"), "owner", "print"), max_owners)
     once = keys.select("content", F.col("key.start").alias("start"), F.col("key.kind").alias("kind"),
                        F.col("key.end").alias("end"), F.col("key.value").alias("value")).distinct()
-    return once.join(live, "value").groupBy("content").agg(F.collect_list(F.struct("start", "kind", "end")).alias("added"))
+    return (once.join(examples, "value", "left_anti").groupBy("content")
+            .agg(F.collect_list(F.struct("start", "kind", "end")).alias("added")))
 
 
 def find_secrets(docs: DataFrame, max_owners: int = MAX_OWNERS) -> DataFrame:
