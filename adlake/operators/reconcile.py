@@ -7,8 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlake.functions.times import lake_time
-
 
 def multiset_counts(sides: dict[str, DataFrame], columns: list[str]) -> DataFrame:
     """Per distinct row of ``columns``: its count on every side, keeping rows whose counts differ.
@@ -30,29 +28,35 @@ def multiset_counts(sides: dict[str, DataFrame], columns: list[str]) -> DataFram
     return counts.where(differs)
 
 
-def raw_lake_by_arrival_day(raw_by_kind: dict[str, DataFrame]) -> DataFrame:
-    """Per kind and UTC arrival day: raw rows, lake rows, unreadable times, distinct raw rows.
+def raw_lake_by_arrival_day(raw_by_kind: dict[str, DataFrame], lake_by_kind: dict[str, DataFrame]) -> DataFrame:
+    """Per kind and UTC arrival day with raw rows: raw rows, lake rows, unreadable times, distinct raw rows.
 
-    A raw row becomes exactly one lake row, so the lake side is counted from
-    the same rows read the lake's way.  Distinct rows are counted in two
-    levels: per distinct full row, then per day.
+    Each side is counted from its own rows, so rows that a load lost or
+    repeated show as unequal counts; lake rows carry their ``arrival_day``.
+    Distinct rows are counted in two levels: per distinct full row, then per day.
     """
-    parts = []
+    none, parts = F.lit(0).cast("bigint"), []
     for kind, raw in raw_by_kind.items():
         cols = raw.columns
         parts.append(
             raw.groupBy(F.to_date("arrived_at").alias("arrival_day"), *cols)
-            .agg(F.count(F.lit(1)).alias("_n"), F.count_if(lake_time("occurred_at").isNull()).alias("_nt"))
+            .agg(F.count(F.lit(1)).alias("_n"))
             .groupBy("arrival_day")
-            .agg(
-                F.sum("_n").cast("bigint").alias("raw_rows"),
-                F.sum("_n").cast("bigint").alias("lake_rows"),
-                F.sum("_nt").cast("bigint").alias("lake_null_times"),
-                F.count(F.lit(1)).cast("bigint").alias("distinct_raw_rows"),
-            )
-            .select(F.lit(kind).alias("kind"), "*")
+            .agg(F.sum("_n").alias("raw_rows"), F.count(F.lit(1)).alias("distinct_raw_rows"))
+            .select(F.lit(kind).alias("kind"), "*", none.alias("lake_rows"), none.alias("lake_null_times"))
+        )
+        parts.append(
+            lake_by_kind[kind].groupBy("arrival_day")
+            .agg(F.count(F.lit(1)).alias("lake_rows"), F.count_if(F.col("occurred_at").isNull()).alias("lake_null_times"))
+            .select(F.lit(kind).alias("kind"), "*", none.alias("raw_rows"), none.alias("distinct_raw_rows"))
         )
-    return reduce(DataFrame.unionByName, parts)
+    counts = ["raw_rows", "lake_rows", "lake_null_times", "distinct_raw_rows"]
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .groupBy("kind", "arrival_day")
+        .agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
+        .where(F.col("raw_rows") > 0)
+    )
 
 
 def reconcile(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:

@@ -24,7 +24,7 @@ from adlake.schemas import EVENT_FIELDS, KINDS, LAKE, RAW_EVENT_WITH_PARTITIONS,
 from adlake.session import ANY_AGE, cut_lineage, run_folder
 from adlake.sources.catalog import register_external_table
 from adlake.sources.lake import read_lake
-from adlake.sources.raw import infer_raw_schema, read_raw, write_raw
+from adlake.sources.raw import folder_day, infer_raw_schema, read_raw, write_raw
 
 LAKE_DATABASE = "advertising"
 RAW_TABLES = {"impressions": "raw_impressions", "clicks": "raw_clicks"}
@@ -92,7 +92,7 @@ def start_etl(
         .json(paths.raw(kind))
     )
     writer = (
-        to_lake(stream, kind)
+        to_lake(stream, kind, arrival_day=folder_day())
         .writeStream.format("orc")
         .partitionBy("year", "month")
         .option("checkpointLocation", paths.checkpoint(f"etl_{kind}"))

@@ -12,9 +12,12 @@ from adlake.operators.reconcile import raw_lake_by_arrival_day
 from adlake.operators.serving import traffic_pages
 from adlake.plans.serving_load import schedule
 from adlake.plans.inputs import lake_rows, raw_rows
+from adlake.plans.lake_jobs import build_lake
 from adlake.plans import traffic_reports
 from adlake.plans.traffic_reports import attributed_rows
+from adlake.schemas import KINDS
 from adlake.session import use_utc
+from adlake.sources.lake import read_lake_arrivals
 from adlake.sources.tables import read_table
 
 
@@ -30,8 +33,11 @@ def lake_constraint_violations(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def raw_versus_lake(spark: SparkSession, tables: str) -> DataFrame:
-    """Rows per kind and arrival day in raw storage and in the lake, with unreadable times."""
-    return raw_lake_by_arrival_day({k: raw_rows(spark, tables, k) for k in ("impressions", "clicks")})
+    """Load the lake and count rows per kind and arrival day in raw storage and in the stored lake, with unreadable times."""
+    paths = build_lake(spark, tables, "raw-versus-lake")
+    return raw_lake_by_arrival_day(
+        {k: raw_rows(spark, tables, k) for k in KINDS}, {k: read_lake_arrivals(spark, paths.lake(k), k) for k in KINDS}
+    )
 
 
 def traffic_lookups(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -47,6 +48,8 @@ LAKE = {
         ("impression_id", S), ("click_id", S), ("ad_id", S), ("occurred_at", TS), ("year", I), ("month", I)
     ),
 }
+# Lake files also keep the UTC day a row arrived on.
+ARRIVAL_DAY = StructField("arrival_day", DateType(), True)
 ADVERTISING = _s(("ad_id", S), ("impression_at", TS), ("click_at", TS), ("year", I), ("month", I))
 AD_TRAFFIC = _s(("ad_id", S), ("day", S), ("impressions", L), ("clicks", L))
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -35,6 +35,11 @@ def arrival_folders(arrived_at: str = "arrived_at") -> list:
     return [F.date_format(arrived_at, fmt).alias(p) for p, fmt in _LEVELS.items()]
 
 
+def folder_day() -> Column:
+    """The UTC arrival day that a raw row's folder levels name; null when they name none."""
+    return F.concat("partition_0", F.lit("-"), "partition_1", F.lit("-"), "partition_2").try_cast("date")
+
+
 def write_raw(
     events: DataFrame,
     root: str,

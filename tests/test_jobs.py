@@ -66,6 +66,24 @@ def test_incremental_load_reruns_and_resumes(spark):
     assert nulls == 2
 
 
+def test_reconciliation_counts_stored_lake_rows(spark, monkeypatch):
+    from adlake.plans import lake_jobs, quality_reports
+
+    src = _sample(spark)
+    clicks = src.withColumn("click_id", F.lit("k"))
+    rows = lambda spark, tables, kind: src if kind == "impressions" else clicks
+    monkeypatch.setattr(quality_reports, "raw_rows", rows)
+    # The load misses one impression of June 30 and repeats every click.
+    monkeypatch.setattr(lake_jobs, "raw_rows", lambda spark, tables, kind: (
+        src.where("impression_id IS NOT NULL") if kind == "impressions" else clicks.union(clicks)))
+    got = {(r.kind, r.arrival_day.isoformat()): tuple(r)[2:] for r in quality_reports.raw_versus_lake(spark, "").collect()}
+    assert got == {
+        ("impressions", "2026-06-30"): (3, 2, 0, 2), ("impressions", "2026-07-01"): (2, 2, 1, 2),
+        ("impressions", "2026-07-03"): (1, 1, 1, 1), ("clicks", "2026-06-30"): (3, 6, 0, 2),
+        ("clicks", "2026-07-01"): (2, 4, 2, 2), ("clicks", "2026-07-03"): (1, 2, 2, 1),
+    }
+
+
 def test_month_rebuild_is_rerun_safe(spark, sf001):
     from adlake.plans.lake_jobs import build_lake
 
