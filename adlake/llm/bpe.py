@@ -191,6 +191,15 @@ def encoded(docs: DataFrame, rank_file: str, batch: int = 2_000_000) -> DataFram
                        "ids array<int>", _characters, batch)
 
 
+def encoded_with_digests(docs: DataFrame, rank_file: str, batch: int = 2_000_000) -> DataFrame:
+    """Encode every text and decode its ids again: (doc_id, ids, decoded_sha256), the digest being of the decoded bytes."""
+    def both(coder: Codec, texts: list[str | None]) -> dict[str, list]:
+        ids = coder.encode([t or "" for t in texts])
+        return {"ids": ids, "decoded_sha256": [hashlib.sha256(d).hexdigest() for d in coder.decode(ids)]}
+
+    return _with_codec(docs, rank_file, "text", both, "ids array<int>, decoded_sha256 string", _characters, batch)
+
+
 def decoded(tokens: DataFrame, rank_file: str, batch: int = 500_000) -> DataFrame:
     """The bytes that the ids of every row of (doc_id, ids) stand for: (doc_id, decoded).
 

@@ -35,8 +35,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document: (doc_id, ids)."""
-    return bpe.encoded(docs, bpe.multilingual_ranks())
+    """Token ids of every document and the SHA-256 of the bytes they decode to: (doc_id, ids, decoded_sha256)."""
+    return bpe.encoded_with_digests(docs, bpe.multilingual_ranks())
 
 
 STAGES = [

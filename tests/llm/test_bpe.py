@@ -9,6 +9,7 @@ import struct
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from adlake.llm import bpe
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,3 +54,10 @@ def test_digests_of_ids_and_decoded_bytes(spark, coder):
         assert out[doc_id].n_tokens == len(ids)
         assert out[doc_id].ids_sha256 == hashlib.sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest()
         assert out[doc_id].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+
+
+def test_pipeline_decodes_its_ids(spark, coder):
+    rows = [(1, "hello there"), (2, None), (3, "naïve 漢字")]
+    out = corpus_pipeline.encode(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert {r.doc_id: (r.ids, r.decoded_sha256) for r in out} == {
+        i: (coder.encode([t or ""])[0].tolist(), hashlib.sha256((t or "").encode()).hexdigest()) for i, t in rows}
