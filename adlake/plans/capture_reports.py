@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlake.operators import capture
-from adlake.session import use_utc
+from adlake.session import cut_lineage, shared_root, use_utc
 from adlake.sources.tables import read_table
 
 
@@ -35,5 +38,28 @@ def unpacked_events(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def event_schema(spark: SparkSession, tables: str) -> DataFrame:
-    """Fields seen per event kind, their JSON kinds, nullability and frequency."""
-    return capture.infer_event_schema(_requests(spark, tables))
+    """Fields seen per event kind, their JSON kinds, nullability and frequency.
+
+    Each inference is also merged into the known schema of ``tables``.
+    """
+    inferred = cut_lineage(capture.infer_event_schema(_requests(spark, tables)))
+    path = _known_schema_path(spark, tables)
+    inferred.limit(0).withColumn("version", F.lit(0).cast("bigint")).write.mode("append").parquet(path)  # the first time, there is no table
+    version = spark.read.parquet(path).agg(F.max("version")).first()[0] or 0
+    merged = capture.merge_known_fields(inferred, known_event_schema(spark, tables))
+    merged.withColumn("version", F.lit(version + 1).cast("bigint")).write.mode("append").parquet(path)
+    return inferred
+
+
+def _known_schema_path(spark: SparkSession, tables: str) -> str:
+    return f"{shared_root(spark)}/adlake/event-schema/{hashlib.sha256(tables.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def known_event_schema(spark: SparkSession, tables: str) -> DataFrame:
+    """Every field that any inference over ``tables`` has seen; those of the last one's events have a positive count.
+
+    The table keeps a version for each inference; this is the latest.
+    """
+    versions = spark.read.parquet(_known_schema_path(spark, tables))
+    latest = versions.agg(F.max("version")).first()[0] or 0
+    return versions.where(F.col("version") == latest).drop("version")

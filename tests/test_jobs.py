@@ -116,6 +116,22 @@ def test_incremental_load_stopped_midway_resumes_exactly_once(spark):
     assert_same(rows_of(read_lake(spark, paths.lake("impressions"), "impressions")), rows_of(to_lake(src, "impressions")))
 
 
+def test_each_inference_updates_the_known_schema(spark, monkeypatch, caplog):
+    from adlake.plans import capture_reports
+
+    schema = "kind string, field string, json_types array<string>, nullable boolean, events_with_field long"
+    runs = [[("clicks", "ad_id", ["string"], False, 5), ("clicks", "source", ["string"], True, 1)],
+            [("clicks", "ad_id", ["string"], False, 7), ("clicks", "extra", ["number"], True, 2)]]
+    monkeypatch.setattr(capture_reports, "_requests", lambda spark, tables: None)
+    tables = f"made-up-{uuid.uuid4().hex}"
+    for rows in runs:
+        monkeypatch.setattr(capture_reports.capture, "infer_event_schema", lambda _, rows=rows: spark.createDataFrame(rows, schema))
+        assert {r.field for r in capture_reports.event_schema(spark, tables).collect()} == {r[1] for r in rows}
+    known = {r.field: r.events_with_field for r in capture_reports.known_event_schema(spark, tables).collect()}
+    assert known == {"ad_id": 7, "source": 0, "extra": 2}
+    assert "field source of clicks events no longer appears" in caplog.text
+
+
 def test_schema_merge_keeps_vanished_fields(spark):
     from adlake.operators.capture import merge_known_fields
 
