@@ -61,3 +61,20 @@ def test_pipeline_decodes_its_ids(spark, coder):
     out = corpus_pipeline.encode(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert {r.doc_id: (r.ids, r.decoded_sha256) for r in out} == {
         i: (coder.encode([t or ""])[0].tolist(), hashlib.sha256((t or "").encode()).hexdigest()) for i, t in rows}
+
+
+def leftmost_merges(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids after merging the leftmost pair of the lowest rank, one pair at a time."""
+    parts = [bytes([b]) for b in word]
+    while found := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+        _, i = min(found)
+        parts[i:i + 2] = [parts[i] + parts[i + 1]]
+    return [ranks[p] for p in parts]
+
+
+def test_long_words_merge_like_short_ones(coder):
+    rng = random.Random(5)
+    words = [bytes(rng.choices(letters, k=size)) for size in range(bpe.LONG_WORD - 3, bpe.LONG_WORD + 5)
+             for letters in (b"a", b"ab", b"=-", b"aeinrst", bytes(range(97, 123)))]
+    ids, starts = coder.encode_words(words)
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [leftmost_merges(w, coder.ranks) for w in words]
