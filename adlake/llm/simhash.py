@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlake.llm.components import connected_components
+from adlake.llm.components import connected_components, merged_labels
 from adlake.llm.frames import checkpointed, free_names, read_corpus, row_hash
 
 SHINGLE_WORDS = 4
@@ -113,23 +113,11 @@ def spanning_links(left: np.ndarray, right: np.ndarray, distance: int) -> tuple[
             part = others[start:start + BLOCK]
             hits = np.flatnonzero(np.bitwise_count(x[a:b, None] ^ y[part]) <= distance)
             if len(hits):
-                label = _merge(label, at_x[a + hits // len(part)], at_y[part[hits % len(part)]])
+                label = merged_labels(label, at_x[a + hits // len(part)], at_y[part[hits % len(part)]])
     moved = np.flatnonzero(label != np.arange(len(nodes)))
     return nodes[moved], nodes[label[moved]]
 
 
-def _merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Join the components of each ``a`` and ``b``; a label is the smallest position in its component."""
-    while True:
-        x, y = label[a], label[b]
-        if not (apart := x != y).any():
-            return label
-        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
-        np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
-        while (label[label] != label).any():
-            label = label[label]
-
-
 def similar_groups(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     """Groups of near-duplicate fingerprints, as (print, root), for those that have a partner."""
     links = linked_fingerprints(prints.distinct(), distance)
