@@ -34,9 +34,8 @@ def profile(text: str | None) -> tuple[np.ndarray, int]:
     return counts / max(float(np.linalg.norm(counts)), 1.0), words
 
 
-def fit(profiles: np.ndarray, domain: np.ndarray, domains: int, steps: int = 300, penalty: float = 1e-5) -> np.ndarray:
-    """Multinomial logistic regression; a row of weights for each feature and a last one for the biases."""
-    x = np.hstack([profiles, np.ones((len(profiles), 1), dtype=np.float32)])
+def fit(x: np.ndarray, domain: np.ndarray, domains: int, steps: int = 300, penalty: float = 1e-5) -> np.ndarray:
+    """Multinomial logistic regression on profiles that end with a 1; the last row of weights holds the biases."""
     truth = np.eye(domains, dtype=np.float32)[domain]
     w = ahead = np.zeros((x.shape[1], domains), dtype=np.float32)
     for step in range(1, steps + 1):
@@ -64,12 +63,15 @@ def train(docs: DataFrame, labels: DataFrame, domains: list[str], max_labelled:
         for rows in batches:
             yield pd.DataFrame({"domain": rows["domain"], "profile": [profile(t)[0].tobytes() for t in rows["text"]]})
 
-    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("domain", "text")
-              .mapInPandas(describe, "domain string, profile binary").toPandas())
-    if sample.empty:
+    sample = checkpointed(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("domain", "text")
+                          .mapInPandas(describe, "domain string, profile binary"))
+    size = sample.count()
+    if not size:
         return np.zeros((BUCKETS + 1, len(domains)), dtype=np.float32)
-    profiles = np.frombuffer(b"".join(sample["profile"]), dtype=np.float32).reshape(-1, BUCKETS)
-    return fit(profiles, sample["domain"].map(domains.index).to_numpy(), len(domains))
+    profiles, domain = np.ones((size, BUCKETS + 1), dtype=np.float32), np.zeros(size, dtype=np.int64)
+    for i, row in enumerate(sample.toLocalIterator()):  # one partition at a time, so that the profiles are held once
+        profiles[i, :-1], domain[i] = np.frombuffer(row["profile"], dtype=np.float32), domains.index(row["domain"])
+    return fit(profiles, domain, len(domains))
 
 
 def membership_column(text: Column, model: np.ndarray) -> Column:
@@ -131,19 +133,24 @@ def fit_rates(members: DataFrame, targets: np.ndarray | None, weights: np.ndarra
 
 def planned_mix(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS,
                 thinned: tuple[str, ...] = THINNED) -> tuple[np.ndarray, Callable[[Column], Column], DataFrame]:
-    """The fitted classifier, the rate of a document by its shares, and each row's (doc_id, tokens, shares)."""
+    """The fitted classifier, the rate of a document by its shares, and each row's (doc_id, spread, tokens, shares)."""
     domains = sorted(weights)
     model = train(docs, labels, domains)
-    members = checkpointed(docs.select("doc_id", membership_column(F.col("text"), model).alias("m"))
-                           .select("doc_id", "m.tokens", "m.shares"))
+    members = checkpointed(docs.select("doc_id", spread(docs).alias("spread"), membership_column(F.col("text"), model).alias("m"))
+                           .select("doc_id", "spread", "m.tokens", "m.shares"))
     share, cut = np.array([weights[d] for d in domains]), np.array([d in thinned for d in domains])
     steps = fit_rates(members, None, share / share.sum(), cut)
     return model, lambda shares: rate_column(shares, steps, cut), members
 
 
-def copies_column(rate: Column, *key: Column) -> Column:
-    """Whole copies that a rate stands for: its fraction is one more copy for that share of the keys, by hash."""
-    return F.floor(rate + F.pmod(F.xxhash64(*key), F.lit(1_000_003)) / 1_000_003.0).cast("int")
+def spread(docs: DataFrame) -> Column:
+    """A number from 0 to 1 by which documents of one rate differ in whether they get one more copy."""
+    return F.pmod(F.xxhash64(docs["doc_id"], docs["text"]), F.lit(1_000_003)) / 1_000_003.0
+
+
+def copies_column(rate: Column, spread: Column) -> Column:
+    """Whole copies that a rate stands for: its fraction is one more copy for that share of the documents."""
+    return F.floor(rate + spread).cast("int")
 
 
 def mixed(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS, thinned: tuple[str, ...] = THINNED) -> DataFrame:
@@ -153,7 +160,7 @@ def mixed(docs: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHT
     """
     model, rate, _ = planned_mix(docs, labels, weights, thinned)
     member, copy = free_names(docs, "member", "copy")
-    copies = copies_column(rate(F.col(member)["shares"]), F.col("doc_id"), F.col("text"))
+    copies = copies_column(rate(F.col(member)["shares"]), spread(docs))
     return (docs.withColumn(member, membership_column(F.col("text"), model))
             .withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies))).select(docs.columns))
 
@@ -171,5 +178,5 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     labels = language_or_junk(docs, read_corpus(spark, folder, "labels", "doc_id", "quality"))
     _, rate, members = planned_mix(docs, labels)
     shares = F.map_from_arrays(F.array(*map(F.lit, sorted(WEIGHTS))), "shares").alias("domains")
-    return members.select("doc_id", "tokens", shares, rate(F.col("shares")).alias("rate")).withColumn(
-        "copies", copies_column(F.col("rate"), F.col("doc_id")))
+    return members.select("doc_id", "tokens", shares, rate(F.col("shares")).alias("rate"), "spread").withColumn(
+        "copies", copies_column(F.col("rate"), F.col("spread"))).drop("spread")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -37,6 +38,25 @@ def test_totals_match_targets(spark):
     assert {i for i, _, k in rows if k != "junk"} <= set(kept)
 
 
+def test_reported_copies_are_those_made(spark):
+    rows = [(i, t, "ab" if i % 3 else "junk") for i, t, _ in made_rows()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    labels = docs.select("doc_id", "domain")
+    _, rate, members = mixing.planned_mix(docs, labels, WEIGHTS)
+    said = {r.doc_id: r.copies for r in members.select("doc_id", mixing.copies_column(rate(members["shares"]), members["spread"]).alias("copies")).collect()}
+    made = Counter(r.doc_id for r in mixing.mixed(docs, labels, WEIGHTS).collect())
+    assert {i: n for i, n in said.items() if n} == made
+
+
+def test_fit_reaches_the_least_loss():
+    rng = np.random.default_rng(3)
+    x = np.hstack([rng.random((300, 3)) / 2, np.ones((300, 1))]).astype(np.float32)
+    domain = (x[:, 0] > x[:, 1]).astype(int) + (x[:, 2] > 0.4)
+    w = mixing.fit(x, domain, 3, steps=20_000, penalty=0.01)
+    slope = x.T @ (mixing.softmax(x @ w) - np.eye(3)[domain]) / 300 + 0.01 * w
+    assert np.abs(slope).max() < 1e-4
+
+
 def test_odd_rows(spark):
     rows = [(i, t, "x") for i, t, _ in made_rows()[:60]] + [(None, None, None), (7, "", "x"), (7, "%%% " * 50_000, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, member string")
