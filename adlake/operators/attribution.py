@@ -17,7 +17,9 @@ ID, so a popular ad alone does not skew the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import string
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -58,3 +60,26 @@ def click_tallies(clicks: DataFrame) -> DataFrame:
             F.count_if(F.col("occurred_at").isNull()).alias("untimed"),
         )
     )
+
+
+def _folded(text: str) -> Column:
+    """Text with the letters A to Z in lower case and everything else as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def unattributed_clicks(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Clicks that are paired with no impression, each with the first ``reason`` that holds.
+
+    ``case``: an impression differs in upper and lower case only; ``other_ad``: an impression of another ad has this ID;
+    ``unknown``: no impression has it.  The impressions are looked through a second time for the few clicks that are left
+    over, whose IDs select the rows before anything is shuffled or grouped.
+    """
+    keys = ["ad_id", "impression_id"]
+    lost = clicks.join(impressions.select(*keys), keys, "left_anti").withColumns({f"_{k}": _folded(k) for k in keys})
+    known = impressions.select(*[_folded(k).alias(f"_{k}") for k in keys]).join(
+        lost.select("_impression_id").distinct(), "_impression_id", "left_semi").distinct()
+    same_ad = known.withColumn("_same_ad", F.lit(True))
+    same_id = known.select("_impression_id").distinct().withColumn("_same_id", F.lit(True))
+    reason = F.when(F.col("_same_ad"), "case").when(F.col("_same_id"), "other_ad").otherwise("unknown")
+    return lost.join(same_ad, ["_ad_id", "_impression_id"], "left").join(same_id, "_impression_id", "left").select(
+        "impression_id", "click_id", "ad_id", "occurred_at", reason.alias("reason"))

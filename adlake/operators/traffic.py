@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from adlake.functions.selection import rows_where
 from adlake.functions.times import day_text
 from adlake.operators.attribution import click_tallies, keyed_impressions
+from adlake.operators.metrics import exact_percentile
 
 
 def day_slice(
@@ -112,3 +113,25 @@ def daily_ctr(traffic: DataFrame) -> DataFrame:
     """
     rate: Column = F.try_divide(F.col("clicks").cast("double"), (F.col("impressions") + F.col("clicks")).cast("double"))
     return traffic.withColumn("clickthrough_rate", rate)
+
+
+def monthly_report(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Per ad and month: impressions, how many were clicked, their rate and the median time to the first click.
+
+    Rows with one ``(ad_id, impression_id)`` are one impression, at their earliest time, so repeated deliveries change
+    nothing.  A row without an ``impression_id`` counts by itself; it can't be clicked and skips the join.
+    """
+    keys = ["ad_id", "impression_id"]
+    timed = impressions.where(F.col("occurred_at").isNotNull())
+    shown = timed.where(F.col("impression_id").isNotNull()).groupBy(*keys).agg(F.min("occurred_at").alias("_at"))
+    first = clicks.where(F.col("impression_id").isNotNull()).groupBy(*keys).agg(
+        F.min("occurred_at").alias("_click_at"), F.lit(True).alias("_clicked"))
+    seconds = (F.unix_micros("_click_at") - F.unix_micros("_at")) / F.lit(1e6)
+    month = lambda at: F.date_format(at, "yyyy-MM").alias("month")
+    single = shown.join(first, keys, "left").select("ad_id", month("_at"), "_clicked", seconds.alias("median_seconds_to_click"))
+    unnamed = timed.where(F.col("impression_id").isNull()).select("ad_id", month("occurred_at"))
+    counts = single.unionByName(unnamed, allowMissingColumns=True).groupBy("ad_id", "month").agg(
+        F.count(F.lit(1)).alias("impressions"), F.count("_clicked").alias("clicked"))
+    medians = exact_percentile(single, ["ad_id", "month"], "median_seconds_to_click", 0.5)
+    return counts.join(medians, ["ad_id", "month"], "left").select(
+        "ad_id", "month", "impressions", "clicked", (F.col("clicked") / F.col("impressions")).alias("clickthrough_rate"), "median_seconds_to_click")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlake.functions.selection import rows_where
-from adlake.operators.attribution import attribute_clicks
-from adlake.operators.traffic import ad_traffic_from_lake, daily_ctr
+from adlake.operators.attribution import attribute_clicks, unattributed_clicks
+from adlake.operators.traffic import ad_traffic_from_lake, daily_ctr, monthly_report
 from adlake.plans.inputs import lake_rows
 
 
@@ -48,3 +48,13 @@ def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
     )
     # Selected through a generator so the time reading is not repeated in a pushed-down filter.
     return lake.select(F.inline(rows_where(misfiled, row)))
+
+
+def ads_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    """The customers' report: per ad and month, impressions served and clicked, true clickthrough rate, usual time to click."""
+    return monthly_report(lake_rows(spark, tables, "impressions"), lake_rows(spark, tables, "clicks"))
+
+
+def clicks_without_impression(spark: SparkSession, tables: str) -> DataFrame:
+    """Every click that no impression was credited with, and why."""
+    return unattributed_clicks(lake_rows(spark, tables, "impressions"), lake_rows(spark, tables, "clicks"))

@@ -14,6 +14,8 @@ CASES = [
     (traffic_reports.traffic_one_sided, "daily_traffic_one_sided"),
     (traffic_reports.clickthrough_by_day, "daily_clickthrough"),
     (traffic_reports.late_arrivals, "late_arrivals"),
+    (traffic_reports.ads_by_month, "ads_by_month"),
+    (traffic_reports.clicks_without_impression, "clicks_without_impression"),
     (metric_reports.live_clickthrough, "live_clickthrough"),
     (metric_reports.dashboard_sums, "dashboard_sums"),
     (metric_reports.dashboard_means, "dashboard_means"),
@@ -27,6 +29,7 @@ CASES = [
     (quality_reports.raw_versus_lake, "raw_versus_lake"),
     (metric_reports.raw_ingest_alarms, "raw_ingest_alarms"),
     (metric_jobs.published_results, "published_results"),
+    (metric_jobs.republished_metrics, "republished_metrics"),
     (capture_reports.batch_checks, "capture_batch_checks"),
     (capture_reports.event_checks, "capture_event_checks"),
     (capture_reports.batch_results, "capture_batch_results"),
