@@ -125,6 +125,14 @@ def capture_results(requests: DataFrame) -> DataFrame:
     return parsed.select("request_id", F.inline(rows_where(F.col("batch_valid"), result)))
 
 
+def results_of(checked: DataFrame) -> DataFrame:
+    """``capture_results`` from events that are checked already; a batch holds at most ``MAX_EVENTS`` of them."""
+    refused = F.array_sort(F.collect_list(F.when(F.col("error_code").isNotNull(), F.col("pos"))))
+    return checked.groupBy("request_id").agg(F.count("*").cast("int").alias("events"), refused.alias("failed_positions")).select(
+        "request_id", "events", (F.col("events") - F.size("failed_positions")).alias("accepted"),
+        F.size("failed_positions").alias("failed_count"), "failed_positions")
+
+
 def infer_event_schema(requests: DataFrame) -> DataFrame:
     """Fields seen per kind across all object events, their JSON kinds and nullability.
 

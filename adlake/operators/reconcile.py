@@ -28,6 +28,11 @@ def multiset_counts(sides: dict[str, DataFrame], columns: list[str]) -> DataFram
     return counts.where(differs)
 
 
+def first_deliveries(rows: DataFrame, arrived_at: str = "arrived_at") -> DataFrame:
+    """One of the rows that are equal in every column except ``arrived_at``, the earliest; null equals null."""
+    return rows.groupBy(*[c for c in rows.columns if c != arrived_at]).agg(F.min(arrived_at).alias(arrived_at))
+
+
 def raw_lake_by_arrival_day(raw_by_kind: dict[str, DataFrame], lake_by_kind: dict[str, DataFrame]) -> DataFrame:
     """Per kind and UTC arrival day with raw rows: raw rows, lake rows, unreadable times, distinct raw rows.
 

@@ -1,7 +1,8 @@
 """The advertising lake table: attributed rows partitioned by impression year and month.
 
 A month rebuild reads the month's impressions from that month's arrival
-partition *and every later one* (late arrivals), pairs them with all lake
+partition, the one before (clocks that run ahead) and every later one (late
+arrivals), pairs them with all lake
 clicks, and replaces only that month's partition (dynamic partition
 overwrite), so a rerun gives the same table.  The all-history append, which
 stamps everything with the run's month and duplicates rows on every run, is
@@ -21,7 +22,8 @@ from adlake.sources.lake import read_advertising, read_lake
 
 def month_rows(spark: SparkSession, paths: LakePaths, year: int, month: int) -> DataFrame:
     """Advertising rows whose impression falls in the UTC month, stamped with it."""
-    arrived_since = (F.col("year") > year) | ((F.col("year") == year) & (F.col("month") >= month))
+    first_year, first_month = (year, month - 1) if month > 1 else (year - 1, 12)
+    arrived_since = (F.col("year") > first_year) | ((F.col("year") == first_year) & (F.col("month") >= first_month))
     imp = read_lake(spark, paths.lake("impressions"), "impressions").where(
         arrived_since & (F.col("occurred_at") >= month_start(year, month)) & (F.col("occurred_at") < month_start(year, month + 1))
     )

@@ -9,6 +9,8 @@ per-request capture results.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
@@ -19,7 +21,7 @@ from adlake.plans.lake_jobs import LakePaths, etl_incremental
 from adlake.schemas import EVENT_FIELDS, KINDS
 from adlake.session import cut_lineage, run_folder, use_utc
 from adlake.sources.lake import read_lake
-from adlake.sources.raw import read_raw, write_raw
+from adlake.sources.raw import folder_day, read_raw, write_raw
 from adlake.sources.tables import read_table
 
 # Columns landed with each accepted event besides its fields.
@@ -28,24 +30,55 @@ LANDED_EXTRA = StructType(
 )
 
 
-def run_capture(requests: DataFrame, paths: LakePaths, kinds: tuple[str, ...] = KINDS) -> None:
-    """Run the capture endpoints over posted ``requests`` and land the results under ``paths``."""
+def run_capture(requests: DataFrame, paths: LakePaths, kinds: tuple[str, ...] = KINDS, *, replay: bool = False) -> None:
+    """Run the capture endpoints over posted ``requests`` and land the results under ``paths``.
+
+    A ``replay`` leaves out what an earlier run has landed or set aside.  Every landed line carries its request and
+    position, so raw storage itself tells which events it holds, even if a run stopped while it wrote.
+    """
     checked = cut_lineage(capture.checked_events(requests))
     for kind in kinds:
-        accepted = capture.accepted_events(checked, kind)
+        events, refused, results = checked.where(F.col("kind") == kind), refused_path(paths, kind), results_path(paths, kind)
+        accepted, aside = capture.accepted_events(events, kind), events.where(F.col("error_code").isNotNull())
+        answers = capture.results_of(events)
+        if replay:
+            write_raw(accepted.limit(0), paths.raw(kind), EVENT_FIELDS[kind])  # creates the folder, or leaves it as it is
+            landed = landed_events(requests.sparkSession, paths, kind, arrival_days(accepted, "arrived_at"))
+            accepted = _without(accepted, landed, "request_id", "pos")
+            aside, answers = _without(aside, _stored(aside, refused), "request_id", "pos"), _without(answers, _stored(answers, results), "request_id")
         write_raw(accepted, paths.raw(kind), EVENT_FIELDS[kind], extra=["request_id", "pos", "arrived_at"])
-        checked.where((F.col("kind") == kind) & F.col("error_code").isNotNull()).write.mode("append").parquet(
-            paths.staging(f"rejected/{kind}")
-        )
-        capture.capture_results(requests.where(F.col("kind") == kind)).write.mode("append").parquet(
-            paths.staging(f"results/{kind}")
-        )
+        aside.write.mode("append").parquet(refused)
+        answers.write.mode("append").parquet(results)
+
+
+def refused_path(paths: LakePaths, kind: str) -> str:
+    return paths.staging(f"rejected/{kind}")
+
+
+def results_path(paths: LakePaths, kind: str) -> str:
+    return paths.staging(f"results/{kind}")
+
+
+def _without(rows: DataFrame, there: DataFrame, *keys: str) -> DataFrame:
+    return cut_lineage(rows.join(there.select(*keys), list(keys), "left_anti").select(rows.columns))
 
 
-def landed_events(spark: SparkSession, paths: LakePaths, kind: str) -> DataFrame:
-    """Events the capture job landed for ``kind``, read back from raw storage."""
+def _stored(like: DataFrame, path: str) -> DataFrame:
+    """Rows stored at ``path``; appending no rows first creates it, or leaves it as it is."""
+    like.limit(0).write.mode("append").parquet(path)
+    return like.sparkSession.read.schema(like.schema).parquet(path)
+
+
+def arrival_days(rows: DataFrame, arrived_at: str) -> list[dt.date]:
+    """The days on which ``rows`` arrived; their number is bounded by the calendar."""
+    return [row.day for row in rows.select(F.to_date(arrived_at).alias("day")).distinct().collect()]
+
+
+def landed_events(spark: SparkSession, paths: LakePaths, kind: str, days: list[dt.date] | None = None) -> DataFrame:
+    """Events the capture job landed for ``kind``, read back from the raw folders of the given arrival ``days``, or all."""
     raw = read_raw(spark, paths.raw(kind), kind, extra=LANDED_EXTRA)
-    return raw.select("request_id", "pos", *EVENT_FIELDS[kind], "arrived_at")
+    kept = raw if days is None else raw.where(folder_day().isin(days))
+    return kept.select("request_id", "pos", *EVENT_FIELDS[kind], "arrived_at")
 
 
 def _captured(spark: SparkSession, tables: str, kind: str) -> DataFrame:
@@ -76,3 +109,11 @@ def captured_traffic(spark: SparkSession, tables: str) -> DataFrame:
         read_lake(spark, paths.lake("impressions"), "impressions"), read_lake(spark, paths.lake("clicks"), "clicks")
     )
 
+
+def refused_events(spark: SparkSession, tables: str) -> DataFrame:
+    """The events that the capture jobs set aside, read back: (request_id, kind, pos, reason)."""
+    use_utc(spark)
+    paths = LakePaths(run_folder(spark, "capture-refused"))
+    run_capture(read_table(spark, tables, "capture_requests"), paths)
+    return spark.read.parquet(*[refused_path(paths, kind) for kind in KINDS]).select(
+        "request_id", "kind", "pos", F.col("error_code").alias("reason"))

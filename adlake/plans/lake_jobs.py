@@ -37,28 +37,34 @@ class LakePaths:
 
     Without a ``database`` the warehouse gets one named for ``root``, so deployments that share a catalog never
     touch each other's tables.  ``buckets`` is the number that a day of each new warehouse table is split into.
+    A ``version`` other than the first has its own raw storage, lake and load checkpoints; see ``plans.repair``.
     """
 
     root: str
     database: str = ""
     buckets: int = 16
+    version: str = ""
+
+    @property
+    def stored(self) -> str:
+        return f"{self.root}/versions/{self.version}" if self.version else self.root
 
     @property
     def warehouse_database(self) -> str:
         return self.database or f"warehouse_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
 
     def raw(self, kind: str) -> str:
-        return f"{self.root}/raw/{kind}"
+        return f"{self.stored}/raw/{kind}"
 
     def lake(self, kind: str) -> str:
-        return f"{self.root}/lake/{kind}"
+        return f"{self.stored}/lake/{kind}"
 
     def checkpoint(self, name: str) -> str:
-        return f"{self.root}/checkpoints/{name}"
+        return f"{self.stored}/checkpoints/{name}"
 
     @property
     def advertising(self) -> str:
-        return f"{self.root}/lake/advertising"
+        return f"{self.stored}/lake/advertising"
 
     @property
     def serving(self) -> str:
@@ -71,9 +77,9 @@ class LakePaths:
         return f"{self.root}/staging/{name}"
 
 
-def land_raw(events: DataFrame, paths: LakePaths, kind: str) -> None:
-    """Land captured rows of ``kind`` (fields as text, ``arrived_at``) in raw storage."""
-    write_raw(events, paths.raw(kind), EVENT_FIELDS[kind])
+def land_raw(events: DataFrame, paths: LakePaths, kind: str, *, extra: list[str] | None = None) -> None:
+    """Land captured rows of ``kind`` (fields as text, ``arrived_at``) in raw storage, with any ``extra`` columns."""
+    write_raw(events, paths.raw(kind), EVENT_FIELDS[kind], extra=extra)
 
 
 def start_etl(
