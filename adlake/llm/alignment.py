@@ -1,7 +1,8 @@
 """Alignment of two tokenizers: which tokens of a byte-level BPE and of a sentence-piece model cover the same bytes.
 
 Neither tokenizer joins a single space to the word before it.  So the tokens of a text are those of its words in a row, and
-every end of a word is a common end of tokens.  Each distinct word is therefore aligned once, and a document sums its words.
+every end of a word is a common end of tokens.  The distinct words of many texts are therefore aligned together, and a text
+sums its words.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ import functools
 import hashlib
 import os
 import re
-from collections import Counter
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,9 @@ from tokenizers import Tokenizer
 from adlake.llm.frames import checkpointed, read_corpus
 
 #: Characters of text whose words are looked up together.
-CHUNK_CHARS = 16_000_000
+CHUNK_CHARS = 10_000_000
+#: Words tokenized at once.
+BATCH_WORDS = 20_000
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _BYTE = re.compile(r"<0x[0-9A-F]{2}>")
@@ -52,113 +55,118 @@ def words_of(text: str) -> list[str]:
     return _CUT.split(text) if "  " in text or text[:1] == " " or text[-1:] == " " else text.split(" ")
 
 
-def kept_whole(texts: list[str], model: sentencepiece.SentencePieceProcessor) -> list[bool]:
-    """Whether the model gives back a text, and the space it adds, byte for byte; texts without characters count as not."""
-    return [bool(t) and n.replace("▁", " ") == f" {t}" for t, n in zip(texts, model.normalize(texts))]
+def kept_whole(text: str, model: sentencepiece.SentencePieceProcessor) -> bool:
+    """Whether the model gives back a text, and the space it adds, byte for byte; false for a text without characters."""
+    return bool(text) and model.normalize(text).replace("▁", " ") == f" {text}"
 
 
-def token_rows(ids: list[list[int]], lengths: np.ndarray, name: str) -> pd.DataFrame:
+def token_rows(words: list[str], encode: Callable[[list[str]], Iterable[list[int]]], lengths: np.ndarray) -> pd.DataFrame:
     """One row per token: its word, id, and the bytes it covers, counted through all words."""
-    flat = np.fromiter((i for own in ids for i in own), dtype=np.int64)
+    ids, sizes = array("q"), array("q")
+    for start in range(0, len(words), BATCH_WORDS):
+        for own in encode(words[start:start + BATCH_WORDS]):
+            ids.extend(own)
+            sizes.append(len(own))
+    flat = np.array(ids, dtype=np.int64)
     end = np.cumsum(lengths[flat])
-    return pd.DataFrame({"word": np.repeat(np.arange(len(ids)), [len(own) for own in ids]), "at": end - lengths[flat], "end": end,
-                         name: np.arange(len(flat)), f"{name}_id": flat})
+    return pd.DataFrame({"word": np.repeat(np.arange(len(words)), np.array(sizes, dtype=np.int64)), "at": end - lengths[flat], "end": end, "id": flat})
 
 
-def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-    """Every pair of tokens that share a byte: of such a pair, the one that starts later starts inside the other."""
-    covering = [pd.merge_asof(later[["word", "at", own]], earlier[["word", "at", other]], on="at", by="word")
-                for later, own, earlier, other in ((a, "a", b, "b"), (b, "b", a, "a"))]
-    return pd.concat(covering)[["word", "a", "b"]].drop_duplicates(["a", "b"]).sort_values(["a", "b"])
+def tokenized(words: list[str], byte_file: str, piece_file: str) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """The tokens of both tokenizers for each word with a space before it."""
+    (first, sizes_a), (second, sizes_b) = byte_tokenizer(byte_file), piece_tokenizer(piece_file)
+    spaced = lambda part: (e.ids for e in first.encode_batch_fast([f" {w}" for w in part], add_special_tokens=False))
+    return token_rows(words, spaced, sizes_a), token_rows(words, lambda part: second.encode(part, num_threads=1), sizes_b)
 
 
-def align(words: list[str], byte_file: str, piece_file: str) -> pd.DataFrame:
-    """Tokens, groups between common ends, and linked id pairs of each word, with a space before it.
+def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Word and linked ids of every two tokens that share a byte: the one that starts later starts inside the other.
 
-    ``links`` holds each pair as one number: the byte tokenizer's id times 2**32, plus the other id.
+    A link is one number, the first tokenizer's id times 2**32 plus the other id.
     """
-    (first, sizes_a), (second, sizes_b) = byte_tokenizer(byte_file), piece_tokenizer(piece_file)
-    a = token_rows([e.ids for e in first.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)], sizes_a, "a")
-    b = token_rows(second.encode(words, num_threads=1), sizes_b, "b")
-    pairs = overlaps(a, b)
-    links = (a["a_id"].to_numpy()[pairs["a"]] << 32) + b["b_id"].to_numpy()[pairs["b"]]
-    common = np.intersect1d(a["end"], b["end"])
+    of_a = pd.merge_asof(a, b, on="at", by="word", suffixes=("", "_over"))
+    of_b = pd.merge_asof(b, a.assign(start=a["at"]), on="at", by="word", suffixes=("", "_over"))
+    of_b = of_b[of_b["at"] != of_b["start"]]  # tokens that start together are linked already
+    return (np.concatenate([of_a["word"], of_b["word"]]),
+            np.concatenate([of_a["id"] * 2 ** 32 + of_a["id_over"], of_b["id_over"] * 2 ** 32 + of_b["id"]]))
+
+
+def groups(a: pd.DataFrame, b: pd.DataFrame, words: int) -> tuple[np.ndarray, list[str]]:
+    """How many groups common ends of tokens cut each word into, and the groups as text."""
+    ends_a, ends_b = a["end"].to_numpy(), b["end"].to_numpy()
+    shared = ends_b[np.searchsorted(ends_b, ends_a)] == ends_a
     sides = []
-    for side, name in ((a, "a_id"), (b, "b_id")):
-        texts, cuts = side[name].astype(str).to_list(), np.searchsorted(side["end"], common, side="right").tolist()
-        sides.append([",".join(texts[i:j]) for i, j in zip([0, *cuts], cuts)])
-    groups = [f"{x}|{y}" for x, y in zip(*sides)]
-    bounds = np.arange(len(words) + 1)
-    cut = lambda rows: np.searchsorted(rows, bounds)
-    of_a, of_b, of_link = cut(a["word"]), cut(b["word"]), cut(pairs["word"])
-    last = a["end"].to_numpy()[of_a[1:] - 1] if len(words) else np.zeros(0)
-    of_group = np.concatenate([[0], np.searchsorted(common, last, side="right")])
-    return pd.DataFrame({
-        "n_a": np.diff(of_a), "n_b": np.diff(of_b), "n_groups": np.diff(of_group), "n_links": np.diff(of_link),
-        "groups": [";".join(groups[i:j]) for i, j in zip(of_group, of_group[1:])],
-        "links": [links[i:j] for i, j in zip(of_link, of_link[1:])]})
-
-
-def scored_words(words: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
-    """Alignment of each word of ``words`` (word, times), and how common its links are in the whole corpus.
-
-    A link counts as often as the corpus holds its pair of ids linked, and is best if no pair with its second id counts more.
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            found = align(rows["word"].tolist(), SparkFiles.get(byte_file), SparkFiles.get(piece_file))
-            yield pd.concat([rows.reset_index(drop=True), found], axis=1)
-
-    aligned = checkpointed(words.mapInPandas(
-        run, "word string, times long, n_a long, n_b long, n_groups long, n_links long, groups string, links array<long>")).withColumn(
-        "item", F.monotonically_increasing_id())
-    links = aligned.select("item", "times", F.explode("links").alias("pair"))
-    counts = links.groupBy("pair").agg(F.sum("times").alias("n")).withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF))
-    best = counts.groupBy("b").agg(F.max("n").alias("most"))
-    known = counts.join(best, "b").select("pair", "n", (F.col("n") == F.col("most")).cast("long").alias("best"))
-    scores = links.join(known, "pair").groupBy("item").agg(F.sum("best").alias("n_best"), F.sum("n").alias("count_sum"))
-    return aligned.join(scores, "item").select("word", "groups", *COUNTS)
+    for ids, ends in ((a["id"], ends_a), (b["id"], ends_b)):
+        texts, cuts = list(map(str, ids.tolist())), np.searchsorted(ends, ends_a[shared], side="right").tolist()
+        sides.append([texts[i] if j == i + 1 else ",".join(texts[i:j]) for i, j in zip([0, *cuts], cuts)])
+    both = [f"{x}|{y}" for x, y in zip(*sides)]
+    sizes = np.bincount(a["word"][shared], minlength=words)
+    cuts = np.cumsum(sizes).tolist()
+    return sizes, [";".join(both[i:j]) for i, j in zip([0, *cuts], cuts)]
 
 
 def aligned_documents(docs: DataFrame, byte_file: str, piece_file: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """How the tokens of two tokenizers cover each text: (doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256).
 
     Both tokenize a space and the text.  Bytes where tokens of both end cut them into groups, written as
-    ``a1,a2|b1;a3|b2,b3``; the last column is the SHA-256 of that.  Links are the pairs of tokens that share a byte.  Texts
-    that are null, empty or not kept byte for byte by the sentence-piece model have no tokens: zeros and an empty last column.
-    One row per input row; an empty table stays empty.  Both files lie on the driver; Spark ships them to the executors.
+    ``a1,a2|b1;a3|b2,b3``; the last column is the SHA-256 of that.  Links are the pairs of tokens that share a byte.  A link
+    counts as often as the corpus holds its two ids linked (``count_sum``), and is best if no pair with its second id counts
+    more (``n_best``).  Texts that are null, empty or not kept byte for byte by the sentence-piece model have no tokens:
+    zeros and an empty last column.  One row per input row; an empty table stays empty.  Both files lie on the driver;
+    Spark ships them to the executors.
+
+    Texts are dealt into chunks, and a chunk's distinct words are aligned once to count its links and once more to
+    weigh them, which takes less room than to keep or shuffle them: most distinct words are rare.
     """
     for path in (byte_file, piece_file):
         docs.sparkSession.sparkContext.addFile(path)
-    byte_file, piece_file = os.path.basename(byte_file), os.path.basename(piece_file)
+    names = os.path.basename(byte_file), os.path.basename(piece_file)
     chunks = -(-(docs.agg(F.sum(F.length("text"))).first()[0] or 1) // chunk_chars)
     dealt = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
 
-    def split(rows: pd.DataFrame) -> list[list[str]]:
-        whole = kept_whole(rows["text"].tolist(), piece_tokenizer(SparkFiles.get(piece_file))[0])
-        return [words_of(t) if good else [] for t, good in zip(rows["text"], whole)]
+    def split(rows: pd.DataFrame) -> tuple[list[array], int, pd.DataFrame, pd.DataFrame]:
+        """The places of each text's words among the distinct ones, the number of these, and their tokens."""
+        files = [SparkFiles.get(name) for name in names]
+        model, place = piece_tokenizer(files[1])[0], {}
+        at = [array("q", [place.setdefault(w, len(place)) for w in words_of(t)] if kept_whole(t, model) else []) for t in rows["text"]]
+        return at, len(place), *tokenized(list(place), *files)
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
-        times = Counter(w for words in split(rows) for w in words)
-        return pd.DataFrame({"chunk": np.full(len(times), rows["chunk"].iloc[0]), "word": np.array(list(times), dtype=object),
-                             "times": np.fromiter(times.values(), dtype=np.int64)})
+        at, words, a, b = split(rows)
+        times = np.zeros(words, dtype=np.int64)
+        for own in at:
+            np.add.at(times, own, 1)
+        word, link = overlaps(a, b)
+        found = pd.DataFrame({"pair": link, "n": times[word]}).groupby("pair", as_index=False).sum()
+        return found.assign(chunk=rows["chunk"].iloc[0])
 
     def measure(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        place, groups = dict(zip(known["word"], range(len(known)))), known["groups"].tolist()
-        counts, out = known[list(COUNTS)].to_numpy(dtype=np.int64), []
-        for doc_id, words in zip(rows["doc_id"], split(rows)):
-            at = [place[w] for w in words]
-            digest = hashlib.sha256(";".join([groups[i] for i in at]).encode()).hexdigest() if at else ""
-            out.append((doc_id, *counts[at].sum(axis=0).tolist(), digest))
-        return pd.DataFrame(out, columns=["doc_id", *COUNTS, "groups_sha256"]).astype({"doc_id": "Int64"})
-
-    used = checkpointed(dealt.groupBy("chunk").applyInPandas(count, "chunk long, word string, times long"))
-    scored = scored_words(used.groupBy("word").agg(F.sum("times").alias("times")), byte_file, piece_file)
-    return dealt.groupBy("chunk").cogroup(used.drop("times").join(scored, "word").groupBy("chunk")).applyInPandas(
+        at, words, a, b = split(rows)
+        word, link = overlaps(a, b)
+        known = known.sort_values("pair")
+        of_link = np.searchsorted(known["pair"], link)
+        sizes, texts = groups(a, b, words)
+        counts = np.stack([np.bincount(a["word"], minlength=words), np.bincount(b["word"], minlength=words), sizes,
+                           np.bincount(word, minlength=words), *(summed(word, known[c].to_numpy()[of_link], words) for c in ("best", "n"))], axis=1)
+        out = [(*counts[own].sum(axis=0).tolist(), hashlib.sha256(";".join([texts[i] for i in own]).encode()).hexdigest() if own else "") for own in at]
+        return pd.concat([rows[["doc_id"]].reset_index(drop=True), pd.DataFrame(out, columns=[*COUNTS, "groups_sha256"])], axis=1)
+
+    found = checkpointed(dealt.groupBy("chunk").applyInPandas(count, "chunk long, pair long, n long"))
+    counts = found.groupBy("pair").agg(F.sum("n").alias("n")).withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF))
+    most = counts.groupBy("b").agg(F.max("n").alias("most"))
+    weights = counts.join(most, "b").select("pair", "n", (F.col("n") == F.col("most")).cast("long").alias("best"))
+    return dealt.groupBy("chunk").cogroup(found.select("chunk", "pair").join(weights, "pair").groupBy("chunk")).applyInPandas(
         measure, f"doc_id long, {', '.join(f'{c} long' for c in COUNTS)}, groups_sha256 string")
 
 
+def summed(group: np.ndarray, values: np.ndarray, groups: int) -> np.ndarray:
+    """Exact sums of whole numbers for each group."""
+    out = np.zeros(groups, dtype=np.int64)
+    np.add.at(out, group, values)
+    return out
+
+
 def document_alignments(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Alignment of every text of ``documents``; ``tokenizers`` defaults to the folder that TOKENIZER_DIR names."""
     tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
