@@ -37,7 +37,7 @@ from adlake.schemas import ADVERTISING, LAKE
 from adlake.session import cut_lineage
 from adlake.sources.lake import read_advertising, read_lake
 from adlake.sources.raw import read_raw
-from adlake.sources.warehouse import ensure_table, read_staged_csv, replace_days, write_staged_csv
+from adlake.sources.warehouse import clear_days, ensure_table, read_staged_csv, replace_days, stored_days, write_staged_csv
 
 # Table -> (lake source, time column) for staged and direct loads; raw loads read raw folders.
 STAGED = {"impressions": ("impressions", "occurred_at"), "clicks": ("clicks", "occurred_at"),
@@ -113,13 +113,14 @@ def load_table(
     name: str,
     sliced: DataFrame,
     *,
+    days: list[dt.date] | None = None,
     staged: bool = False,
     on_violation: str = "fail",
 ) -> DataFrame:
     """Check and load sliced rows (with ``load_day`` and an optional ``_refused`` reason).
 
-    A day that was loaded before is replaced, so a repeated run counts once; a repeated day without any rows
-    leaves the earlier ones in place.
+    A day that was loaded before is replaced, so a repeated run counts once.  Of the ``days`` that the run covers, those
+    without rows are emptied.
 
     ``on_violation`` is ``fail`` (raise before writing anything) or
     ``set_aside`` (load the other rows, keep refused ones with their reason).
@@ -142,7 +143,11 @@ def load_table(
     if on_violation == "fail" and refused.limit(1).count() > 0:
         raise ConstraintViolation(f"rows for {name} break its constraints")
     table = ensure_table(spark, paths.warehouse_database, name, schema, paths.warehouse(name), paths.buckets)
-    replace_days(checked.where(F.col("_refused").isNull()).select(*rules.columns, "load_day"), table, paths.buckets)
+    accepted = checked.where(F.col("_refused").isNull())
+    before = stored_days(spark, table) & set(days or ())
+    replace_days(accepted.select(*rules.columns, "load_day"), table, paths.buckets)
+    if before:
+        clear_days(spark, table, before - {row.load_day for row in accepted.select("load_day").distinct().collect()})
     refused.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_day").parquet(
         paths.staging(f"set_aside/{name}"))
     return checked.groupBy("load_day").agg(
@@ -173,17 +178,17 @@ def load_one(
     if name in STAGED:
         source, ts = STAGED[name]
         sliced = half_open_slices(_source(spark, paths, source), ts, days)
-        return load_table(spark, paths, name, sliced, staged=True, on_violation=on_violation)
+        return load_table(spark, paths, name, sliced, days=days, staged=True, on_violation=on_violation)
     if name in DIRECT:
         source, ts = DIRECT[name]
         sliced = closed_slices(_source(spark, paths, source), ts, days)
-        return load_table(spark, paths, name, sliced, on_violation=on_violation)
+        return load_table(spark, paths, name, sliced, days=days, on_violation=on_violation)
     kind = RAW[name]
     raw = raw_text_slices(read_raw(spark, paths.raw(kind), kind), days)
     timed = raw.withColumn("occurred_at", lake_time("occurred_at")).withColumn(
         "_refused", F.when(F.col("occurred_at").isNull(), F.lit("bad_time"))
     )
-    return load_table(spark, paths, name, timed, on_violation=on_violation)
+    return load_table(spark, paths, name, timed, days=days, on_violation=on_violation)
 
 
 def load_all(spark: SparkSession, paths: LakePaths, days: list[dt.date]) -> DataFrame:

@@ -3,6 +3,7 @@ and staged CSV files with an explicit null marker and millisecond times."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +51,18 @@ def replace_days(df: DataFrame, table: str, buckets: int) -> None:
         spark.conf.set(mode, old)
 
 
+def stored_days(spark: SparkSession, table: str) -> set[dt.date]:
+    """Load days that the table has a partition for."""
+    return {dt.date.fromisoformat(row.partition.split("=", 1)[1]) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+
+def clear_days(spark: SparkSession, table: str, days: set[dt.date]) -> None:
+    """Overwrite the partitions of these load days with nothing."""
+    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(table).schema if f.name != LOAD_DAY)
+    for day in sorted(days):
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({LOAD_DAY} = DATE'{day}') SELECT {nulls} WHERE false")
+
+
 def _texts(df: DataFrame, change: Callable[[Column], Column], partition: str | None = None) -> DataFrame:
     return df.select(*[change(F.col(n)).alias(n) if t == "string" and n != partition else F.col(n) for n, t in df.dtypes])
 

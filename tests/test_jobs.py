@@ -178,6 +178,23 @@ def test_repeated_load_replaces_its_day_and_deployments_stay_apart(spark):
         load_table(spark, LakePaths(run_folder(spark, "test-wh-third"), first.warehouse_database), "impressions_spectrum", rows)
 
 
+@pytest.mark.parametrize("table", ["impressions", "impressions_spectrum"])
+def test_a_covered_day_without_rows_is_emptied(spark, table):
+    from adlake.plans.warehouse_load import load_table, read_warehouse
+
+    paths = LakePaths(run_folder(spark, "test-wh-empty"))
+    days = [dt.date(2026, 6, 29), dt.date(2026, 6, 30)]
+    rows = spark.createDataFrame([("i", "A", dt.datetime.combine(d, dt.time(9)), d) for d in days],
+                                 "impression_id string, ad_id string, occurred_at timestamp, load_day date")
+    staged = table == "impressions"
+    load_table(spark, paths, table, rows, days=days, staged=staged)
+    for covered, left in ((days[1:], [29]), (days[1:], [29]), (days, [])):
+        load_table(spark, paths, table, rows.limit(0), days=covered, staged=staged)
+        assert [r.occurred_at.day for r in read_warehouse(spark, paths, table).collect()] == left
+    load_table(spark, paths, table, rows, days=days, staged=staged)
+    assert read_warehouse(spark, paths, table).count() == 2
+
+
 def test_bare_hour_folders_read_with_levels(spark):
     from adlake.sources.raw import read_bare_hour_folders
 
