@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 import zlib
 from collections.abc import Iterator
@@ -26,8 +27,11 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _DIGIT = re.compile(r"[0-9]")
 _OTHER = re.compile(r"[^0-9]")
 FEATURES = 4096
-#: Message rounds over all edges, and the probability from which a candidate is reported.
-ROUNDS, SURE = 12, 0.9
+#: The probability from which a candidate is reported, and the change of messages at which they count as settled.
+SURE, SETTLED = 0.9, 1e-3
+#: Edges that stand for what is known without data, the share of them on which places with one core differ in label, and the
+#: weight of neighbours, whose labels are counted apart from everything else that tells them.
+PRIOR_EDGES, DIFFER, NEIGHBOUR_WEIGHT = 10.0, 0.01, 0.5
 
 
 def passes_luhn(digits: str) -> bool:
@@ -91,14 +95,16 @@ def nodes(text: str, certain: list[tuple[int, str, int]]) -> list[tuple[int, int
     return named
 
 
-def edges(cores: list[str], first: int = 0) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Chain edges between neighbouring nodes of a text, and skip edges to the last node with the same core."""
-    last, skips = {}, []
-    for i, core in enumerate(cores, first):
-        if core:
-            if core in last:
-                skips.append((last[core], i))
-            last[core] = i
+def edges(cores: list[str], labels: list[int], first: int = 0) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """Chain edges between neighbouring nodes of a text, and skip edges from one node of each core to all others with it.
+
+    That one is the first certain one, or else the first, so what is certain in one place reaches every other in one step.
+    """
+    hubs: dict[str, int] = {}
+    for i, (core, label) in enumerate(zip(cores, labels)):
+        if core and (core not in hubs or label > 0 >= labels[hubs[core]]):
+            hubs[core] = i
+    skips = [(first + hubs[core], first + i) for i, core in enumerate(cores) if core and hubs[core] != i]
     return [(i, i + 1) for i in range(first, first + len(cores) - 1)], skips
 
 
@@ -117,8 +123,8 @@ def scanned(docs: DataFrame) -> DataFrame:
 def train(found: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Potentials of the field from all nodes with a known label, trained piece by piece.
 
-    Returns the log weight of each (feature, label) and, for chain and skip edges, of each pair of labels: how much more
-    often they meet than they would by chance.  Every task counts its own nodes; Spark adds up the counts, whose number is fixed.
+    Returns the log weight of each (feature, label) and of each pair of labels: for chain edges how much more often they meet
+    than they would by chance, for skip edges how likely places with one core agree or differ, whatever their label.  Every task counts its own nodes; Spark adds up the counts, whose number is fixed.
     """
     k = len(LABELS)
 
@@ -129,7 +135,7 @@ def train(found: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 for n in own:
                     if n["label"] >= 0:
                         single[n["features"], n["label"]] += 1
-                for kind, links in enumerate(edges([n["core"] for n in own])):
+                for kind, links in enumerate(edges([n["core"] for n in own], [n["label"] for n in own])):
                     for i, j in links:
                         if own[i]["label"] >= 0 and own[j]["label"] >= 0:
                             pairs[kind, own[i]["label"], own[j]["label"]] += 1
@@ -141,28 +147,34 @@ def train(found: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     for row in summed.toLocalIterator():
         counts[row["place"]] = row["n"]
     single, pairs = counts[:FEATURES * k].reshape(-1, k), counts[FEATURES * k:].reshape(2, k, k)
-    share = (single.sum(axis=0) + 1) / (single.sum() + k)
-    weights = np.log((single + share) / (single.sum(axis=1, keepdims=True) + 1)) - np.log(share)
-    pairs = pairs + pairs.transpose(0, 2, 1) + 1
-    apart = pairs.sum(axis=2, keepdims=True) * pairs.sum(axis=1, keepdims=True) / pairs.sum(axis=(1, 2), keepdims=True)
-    return weights, np.log(pairs / apart)
+    # A label without examples says nothing about any feature, and neither does a feature that was never seen.
+    usual = single.sum(axis=1, keepdims=True) / max(single.sum(), 1)
+    weights = np.log(np.where(usual > 0, (single + usual) / (single.sum(axis=0) + 1) / np.where(usual > 0, usual, 1), 1))
+    chain = pairs[0] + pairs[0].T + 1
+    apart = chain.sum(axis=1, keepdims=True) * chain.sum(axis=0, keepdims=True) / chain.sum()
+    differ = (pairs[1].sum() - np.trace(pairs[1]) + DIFFER * PRIOR_EDGES) / (pairs[1].sum() + PRIOR_EDGES)
+    skip = np.where(np.eye(k, dtype=bool), np.log(1 - differ), np.log(differ / (k - 1)))
+    return weights, np.stack([NEIGHBOUR_WEIGHT * np.log(chain / apart), skip])
 
 
 def beliefs(own: np.ndarray, links: list[list[tuple[int, int]]], pairs: np.ndarray) -> np.ndarray:
-    """Label probabilities of each node after a fixed number of message rounds over chain and skip edges.
+    """Label probabilities of each node once the messages over chain and skip edges have settled.
 
-    Graphs of several texts can be handled together, as no edge joins them.
+    Messages change by ever smaller steps, so they settle on every graph.  Graphs of several texts can be handled together, as no edge joins them.
     """
     ends = np.array([e for kind in links for e in kind], dtype=np.int64).reshape(-1, 2)
     kind = np.repeat([0, 1], [len(x) for x in links])
     source, target = np.concatenate([ends, ends[:, ::-1]]).T
     table, back = np.concatenate([pairs[kind]] * 2), np.roll(np.arange(2 * len(ends)), len(ends))
     messages = np.zeros((2 * len(ends), own.shape[1]))
-    for _ in range(ROUNDS if len(ends) else 0):
+    for turn in itertools.count() if len(ends) else ():
         total = own.copy()
         np.add.at(total, target, messages)
         new = np.logaddexp.reduce((total[source] - messages[back])[:, :, None] + table, axis=1)
-        messages = 0.5 * messages + 0.5 * (new - new.max(axis=1, keepdims=True))
+        change = (new - new.max(axis=1, keepdims=True) - messages) * 25 / (50 + turn)
+        messages += change
+        if np.abs(change).max() < SETTLED:
+            break
     total = own.copy()
     np.add.at(total, target, messages)
     powers = np.exp(total - total.max(axis=1, keepdims=True))
@@ -185,7 +197,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             own, links, places = [], [[], []], []
             for i, found_here in enumerate(rows["nodes"]):
                 if any(n["label"] < 0 for n in found_here):
-                    for kind, more in enumerate(edges([n["core"] for n in found_here], len(own))):
+                    for kind, more in enumerate(edges([n["core"] for n in found_here], [n["label"] for n in found_here], len(own))):
                         links[kind] += more
                     for n in found_here:
                         fixed = np.where(np.arange(len(LABELS)) == n["label"], 0.0, -30.0)

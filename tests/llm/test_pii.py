@@ -68,3 +68,19 @@ def test_repeated_number_takes_its_label(spark):
     assert [tuple(s) for s in last.added] == [(start, "phone", start + len(phone))]
     assert sum(len(r.certain) for r in out) == 300 * 2 + 1 + 20_000
     assert pii.find_personal_data(docs.limit(0)).collect() == []
+
+
+def test_every_repeat_of_a_marked_number_is_found(spark):
+    """Only phone numbers are marked here, and none of them twice; one in each later text is repeated without its mark."""
+    rng = random.Random(10)
+    number = lambda: f"{rng.randint(200, 999)}-{rng.randint(100, 999)}-{rng.randint(1000, 9999)}"
+    rows = [(i, f"call +1 {number()} today") for i in range(300)]
+    for repeats in (1, 5, 20, 80):
+        phone = number()
+        rows.append((1000 + repeats, f"call +1 {phone} now" + f", or {phone} again" * repeats + f", order {number()} is late"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for row in pii.find_personal_data(docs).where("doc_id >= 1000").collect():
+        text = dict(rows)[row.doc_id]
+        phone = text[8:20]
+        expected = [(m.start(), "phone", m.end()) for m in re.finditer(re.escape(phone), text)][1:]
+        assert sorted(map(tuple, row.added)) == expected and len(expected) == row.doc_id - 1000
