@@ -70,6 +70,10 @@ class LakePaths:
     def serving(self) -> str:
         return f"{self.root}/serving/ad_traffic"
 
+    @property
+    def traffic_log(self) -> str:
+        return f"{self.stored}/traffic_changes"
+
     def warehouse(self, table: str) -> str:
         return f"{self.root}/warehouse/{table}"
 

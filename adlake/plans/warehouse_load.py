@@ -161,6 +161,18 @@ def read_warehouse(spark: SparkSession, paths: LakePaths, name: str) -> DataFram
     return spark.read.schema(_table_schema(name)).parquet(paths.warehouse(name)).select(_table_schema(name).names)
 
 
+def read_loaded_days(spark: SparkSession, paths: LakePaths, name: str) -> DataFrame:
+    """Rows of a warehouse table with the ``load_day`` each is stored under."""
+    schema = StructType([*_table_schema(name).fields, StructField("load_day", DateType())])
+    return spark.read.schema(schema).parquet(paths.warehouse(name)).select(schema.names)
+
+
+def source_rows(spark: SparkSession, paths: LakePaths, name: str) -> tuple[DataFrame, str]:
+    """The lake table whose rows a warehouse table should hold, and its time column."""
+    source, ts = (STAGED | DIRECT).get(name) or (RAW[name], "occurred_at")
+    return _source(spark, paths, source), ts
+
+
 def _source(spark: SparkSession, paths: LakePaths, source: str) -> DataFrame:
     if source == "advertising":
         return read_advertising(spark, paths.advertising)

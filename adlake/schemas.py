@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DateType,
     DoubleType,
@@ -64,4 +65,19 @@ METRIC_WITH_DIMENSIONS = StructType(
         StructField("value", D),
     ]
 )
+# Daily summaries of service levels; ``latency`` is a quantile sketch.
+SERVICE_SUMMARY = StructType(
+    [
+        StructField("namespace", S),
+        StructField("dimensions", DIMENSIONS),
+        StructField("requests", D),
+        StructField("errors", D),
+        StructField("latency", BinaryType()),
+        StructField("day", DateType()),
+    ]
+)
+# Log of changed daily counts, one part for each run day.
+TRAFFIC_CHANGES = _s(
+    ("ad_id", S), ("day", S), ("impressions_before", L), ("clicks_before", L), ("impressions", L), ("clicks", L), ("run_day", DateType())
+)
 DAY_LIST = ArrayType(_s(("day", S), ("impressions", L), ("clicks", L)))
