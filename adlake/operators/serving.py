@@ -87,11 +87,13 @@ def traffic_pages(traffic: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer every lookup request: ``(request_id, status, count, next, days)``.
 
     Valid requests get status 200 and a page; invalid ones 400 with null
-    ``count``, ``next`` and ``days``.  Days are grouped per ad once and each
-    request filters its ad's list, so no aggregation follows the join.
+    ``count``, ``next`` and ``days``.  Only the days of ads that are asked for
+    are grouped, once per ad, and each request filters its ad's list, so no
+    aggregation follows the join.
     """
     parsed = parse_lookups(requests)
-    per_ad = days_per_ad(traffic).withColumnRenamed("ad_id", "_ad")
+    asked = parsed.where("_valid").select(F.col("_ad").alias("ad_id")).distinct()
+    per_ad = days_per_ad(traffic.join(asked, "ad_id", "left_semi")).withColumnRenamed("ad_id", "_ad")
     # Invalid requests need no stored days; keeping them out of the join keeps their null keys
     # out of a single shuffle partition.
     joined = (

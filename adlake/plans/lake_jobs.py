@@ -36,13 +36,14 @@ class LakePaths:
     """Folders of one deployment (raw landing, lake tables, checkpoints) and the catalog database of its warehouse.
 
     Without a ``database`` the warehouse gets one named for ``root``, so deployments that share a catalog never
-    touch each other's tables.  ``buckets`` is the number that a day of each new warehouse table is split into.
+    touch each other's tables.  ``buckets`` is the number that a day of each new warehouse table is split into;
+    0 lets it follow the size of the largest day in the table's first load.
     A ``version`` other than the first has its own raw storage, lake and load checkpoints; see ``plans.repair``.
     """
 
     root: str
     database: str = ""
-    buckets: int = 16
+    buckets: int = 0
     version: str = ""
 
     @property

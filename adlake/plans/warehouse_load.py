@@ -37,7 +37,7 @@ from adlake.schemas import ADVERTISING, LAKE
 from adlake.session import cut_lineage
 from adlake.sources.lake import read_advertising, read_lake
 from adlake.sources.raw import read_raw
-from adlake.sources.warehouse import clear_days, ensure_table, read_staged_csv, replace_days, stored_days, write_staged_csv
+from adlake.sources.warehouse import buckets_for, clear_days, ensure_table, read_staged_csv, replace_days, stored_days, write_staged_csv
 
 # Table -> (lake source, time column) for staged and direct loads; raw loads read raw folders.
 STAGED = {"impressions": ("impressions", "occurred_at"), "clicks": ("clicks", "occurred_at"),
@@ -142,12 +142,13 @@ def load_table(
     refused = checked.where(F.col("_refused").isNotNull())
     if on_violation == "fail" and refused.limit(1).count() > 0:
         raise ConstraintViolation(f"rows for {name} break its constraints")
-    table = ensure_table(spark, paths.warehouse_database, name, schema, paths.warehouse(name), paths.buckets)
     accepted = checked.where(F.col("_refused").isNull())
+    loaded = {row.load_day: row["count"] for row in accepted.groupBy("load_day").count().collect()}
+    table, buckets = ensure_table(
+        spark, paths.warehouse_database, name, schema, paths.warehouse(name), paths.buckets or buckets_for(max(loaded.values(), default=0)))
     before = stored_days(spark, table) & set(days or ())
-    replace_days(accepted.select(*rules.columns, "load_day"), table, paths.buckets)
-    if before:
-        clear_days(spark, table, before - {row.load_day for row in accepted.select("load_day").distinct().collect()})
+    replace_days(accepted.select(*rules.columns, "load_day"), table, buckets)
+    clear_days(spark, table, before - set(loaded))
     refused.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_day").parquet(
         paths.staging(f"set_aside/{name}"))
     return checked.groupBy("load_day").agg(

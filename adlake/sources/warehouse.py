@@ -13,27 +13,36 @@ from pyspark.sql.types import DateType, StructField, StructType
 from adlake.sources.catalog import register_external_table
 
 LOAD_DAY = "load_day"
+#: Rows that one bucket of a day should hold at most: some hundred megabytes of Parquet.
+ROWS_PER_BUCKET = 4_000_000
 NULL_MARK = "\\N"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 # How a stage writes characters that a CSV line can't hold as they are; in this order, and read back in reverse.
 _CODES = (("%", "%25"), ("\\", "%5C"), ("\n", "%0A"), ("\r", "%0D"))
 
 
-def ensure_table(spark: SparkSession, database: str, name: str, schema: StructType, location: str, buckets: int) -> str:
+def buckets_for(largest_day: int) -> int:
+    """How many buckets suit a table whose largest load day has so many rows; small days stay one file."""
+    return max(1, -(-largest_day // ROWS_PER_BUCKET))
+
+
+def ensure_table(spark: SparkSession, database: str, name: str, schema: StructType, location: str, buckets: int) -> tuple[str, int]:
     """Create ``database.name`` over ``location``, partitioned by load day and bucketed on ``ad_id``, unless it is there.
 
+    Returns the table's full name and its number of buckets, which an existing table keeps.
+
     A table of that name over another folder belongs to someone else and is never repointed.
     """
     full = f"{database}.{name}"
     if spark.catalog.tableExists(full):
-        there = spark.sql(f"DESCRIBE TABLE EXTENDED {full}").where("col_name = 'Location'").first()
-        if not there or there.data_type.split(":", 1)[-1].strip("/") != location.split(":", 1)[-1].strip("/"):
+        there = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()}
+        if there.get("Location", "").split(":", 1)[-1].strip("/") != location.split(":", 1)[-1].strip("/"):
             raise RuntimeError(f"{full} exists over another folder than {location}")
-        return full
+        return full, int(there.get("Num Buckets", buckets))
     columns = StructType([*schema.fields, StructField(LOAD_DAY, DateType())])
     # The folder must be there for its partitions to be listed; appending no rows creates it or leaves it as it is.
     spark.createDataFrame([], columns).write.mode("append").partitionBy(LOAD_DAY).parquet(location)
-    return register_external_table(spark, database, name, columns, "parquet", location, [LOAD_DAY], buckets=(buckets, "ad_id"))
+    return register_external_table(spark, database, name, columns, "parquet", location, [LOAD_DAY], buckets=(buckets, "ad_id")), buckets
 
 
 def replace_days(df: DataFrame, table: str, buckets: int) -> None:
