@@ -195,6 +195,20 @@ def test_a_covered_day_without_rows_is_emptied(spark, table):
     assert read_warehouse(spark, paths, table).count() == 2
 
 
+def test_buckets_follow_the_largest_day_and_stay(spark, monkeypatch):
+    from adlake.plans.warehouse_load import load_table, read_warehouse
+    from adlake.sources import warehouse
+
+    monkeypatch.setattr(warehouse, "ROWS_PER_BUCKET", 40)
+    paths, day = LakePaths(run_folder(spark, "test-wh-buckets")), dt.date(2026, 6, 30)
+    rows = spark.range(100).selectExpr("string(id) AS impression_id", "string(id) AS ad_id", "timestamp'2026-06-30 09:00:00' AS occurred_at",
+                                       "date'2026-06-30' AS load_day")
+    for part, files in ((rows, 3), (rows.limit(1), 1), (rows, 3)):
+        load_table(spark, paths, "impressions_spectrum", part, days=[day])
+        stored = read_warehouse(spark, paths, "impressions_spectrum")
+        assert stored.count() == part.count() and len(stored.inputFiles()) == files
+
+
 def test_bare_hour_folders_read_with_levels(spark):
     from adlake.sources.raw import read_bare_hour_folders
 
