@@ -22,6 +22,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlake.functions.ids import packed, unpacked
+
 
 def keyed_impressions(impressions: DataFrame) -> DataFrame:
     """Impressions with a join key ``_key`` and ``_keyed`` (false for a null ``impression_id``)."""
@@ -40,9 +42,10 @@ def keyed_clicks(clicks: DataFrame) -> DataFrame:
 
 def attribute_clicks(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     """Advertising rows ``(ad_id, impression_at, click_at)`` from lake impressions and clicks."""
-    imp = keyed_impressions(impressions).select("ad_id", "_key", "_keyed", F.col("occurred_at").alias("impression_at"))
-    clk = keyed_clicks(clicks).select("ad_id", "_key", "_keyed", F.col("occurred_at").alias("click_at"))
-    return imp.join(clk, ["ad_id", "_key", "_keyed"], "left").select("ad_id", "impression_at", "click_at")
+    keys = [packed("ad_id").alias("ad_id"), packed("_key").alias("_key"), "_keyed"]
+    imp = keyed_impressions(impressions).select(*keys, F.col("occurred_at").alias("impression_at"))
+    clk = keyed_clicks(clicks).select(*keys, F.col("occurred_at").alias("click_at"))
+    return imp.join(clk, ["ad_id", "_key", "_keyed"], "left").select(unpacked("ad_id").alias("ad_id"), "impression_at", "click_at")
 
 
 def click_tallies(clicks: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ Gzip files cannot be split, so each file is bounded by a record count.
 Landing rebalances rows by hour folder first (Spark's ``REBALANCE`` hint):
 adaptive execution sizes the write tasks to the advisory partition size,
 splits a crowded hour over several tasks and merges quiet ones, so each
-task writes few, reasonably sized files.
+task writes few, reasonably sized files.  IDs travel packed.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from adlake.functions.ids import packed, unpacked
 from adlake.schemas import RAW_EVENT, RAW_PARTITIONS
 
 log = logging.getLogger(__name__)
@@ -27,12 +28,13 @@ log = logging.getLogger(__name__)
 MAX_RECORDS_PER_FILE = 500_000
 # Instants written into raw lines keep microseconds and an explicit offset.
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-_LEVELS = {"partition_0": "yyyy", "partition_1": "MM", "partition_2": "dd", "partition_3": "HH"}
+_LEVELS = {"partition_0": (1, 4), "partition_1": (6, 2), "partition_2": (9, 2), "partition_3": (12, 2)}
 
 
 def arrival_folders(arrived_at: str = "arrived_at") -> list:
     """The four folder levels of an arrival instant, as zero-padded UTC texts."""
-    return [F.date_format(arrived_at, fmt).alias(p) for p, fmt in _LEVELS.items()]
+    hour = F.date_format(arrived_at, "yyyy-MM-dd-HH")
+    return [F.substring(hour, *place).alias(p) for p, place in _LEVELS.items()]
 
 
 def folder_day() -> Column:
@@ -53,10 +55,13 @@ def write_raw(
     ``fields`` are written as text; ``extra`` columns (such as a capture
     request and position) are written alongside them.
     """
-    cols = [F.col(f).cast("string").alias(f) for f in fields] + [F.col(c) for c in (extra or [])]
+    ids, further = [f for f in fields if f.endswith("_id")], extra or []
+    texts = {f: F.col(f).cast("string") for f in fields}
     (
-        events.select(*cols, *arrival_folders())
-        .hint("rebalance", *RAW_PARTITIONS)
+        events.select(*[(packed(t) if f in ids else t).alias(f) for f, t in texts.items()], *further,
+                      F.date_trunc("hour", "arrived_at").alias("_hour"))
+        .hint("rebalance", "_hour")
+        .select(*[unpacked(f).alias(f) if f in ids else F.col(f) for f in fields], *further, *arrival_folders("_hour"))
         .write.mode("append")
         .partitionBy(*RAW_PARTITIONS)
         .option("compression", "gzip")
