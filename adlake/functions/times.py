@@ -30,7 +30,7 @@ DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 def _as_utc(text: Column) -> Column:
     # The zone suffix makes the reading independent of the session time zone.
-    return F.concat(F.regexp_replace(text, "T", " "), F.lit("Z")).try_cast("timestamp")
+    return F.concat(F.replace(text, F.lit("T"), F.lit(" ")), F.lit("Z")).try_cast("timestamp")
 
 
 def _checked(text: Column, pattern: str) -> Column:
@@ -39,8 +39,10 @@ def _checked(text: Column, pattern: str) -> Column:
 
 def lake_time(text: Column | str) -> Column:
     """``occurred_at`` as the lake load reads it; null when unreadable."""
-    t = F.regexp_replace(F.col(text) if isinstance(text, str) else text, SURROUNDING_SPACE, "")
-    return _checked(t, LAKE_TIME_PATTERN)
+    t = F.col(text) if isinstance(text, str) else text
+    # Most texts have no space around them; looking for it takes longer than all the rest.
+    return F.when(t.rlike(LAKE_TIME_PATTERN), _as_utc(t)).otherwise(
+        _checked(F.regexp_replace(t, SURROUNDING_SPACE, ""), LAKE_TIME_PATTERN))
 
 
 def wire_time(text: Column | str) -> Column:

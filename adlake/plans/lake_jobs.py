@@ -11,6 +11,7 @@ see only committed files.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,10 +137,10 @@ def register_lake(spark: SparkSession, paths: LakePaths, database: str = LAKE_DA
         read_raw(spark, paths.raw(kind), kind).createOrReplaceTempView(f"{RAW_TABLES[kind]}_files")
 
 
-def build_lake(spark: SparkSession, tables: str, label: str) -> LakePaths:
-    """Land both captured tables in raw storage of a fresh run folder and load the lake."""
+def build_lake(spark: SparkSession, tables: str, label: str, kinds: Sequence[str] = KINDS) -> LakePaths:
+    """Land the captured tables of ``kinds`` in raw storage of a fresh run folder and load the lake."""
     paths = LakePaths(run_folder(spark, label))
-    for kind in KINDS:
+    for kind in kinds:
         land_raw(raw_rows(spark, tables, kind), paths, kind)
         etl_incremental(spark, kind, paths)
     return paths
