@@ -20,11 +20,13 @@ def register_external_table(
     partition_columns: list[str] | None = None,
     *,
     buckets: tuple[int, str] | None = None,
+    compression: str | None = None,
 ) -> str:
     """(Re)register ``database.table`` over ``location`` and discover its partitions.
 
     Only the table definition is replaced; the files under ``location`` stay.
-    A managed table of the same name is never dropped.
+    A managed table of the same name is never dropped.  ``buckets`` are a number and the column that rows are dealt and
+    sorted by.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
     full = f"{_quoted(database)}.{_quoted(table)}"
@@ -35,8 +37,9 @@ def register_external_table(
         spark.sql(f"DROP TABLE {full}")
     cols = ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(map(_quoted, partition_columns))})" if partition_columns else ""
-    bucket = f" CLUSTERED BY ({_quoted(buckets[1])}) INTO {buckets[0]} BUCKETS" if buckets else ""
-    spark.sql(f"CREATE TABLE {full} ({cols}) USING {fmt}{parts}{bucket} LOCATION '{location}'")
+    bucket = f" CLUSTERED BY ({_quoted(buckets[1])}) SORTED BY ({_quoted(buckets[1])}) INTO {buckets[0]} BUCKETS" if buckets else ""
+    packing = f" OPTIONS (compression '{compression}')" if compression else ""
+    spark.sql(f"CREATE TABLE {full} ({cols}) USING {fmt}{packing}{parts}{bucket} LOCATION '{location}'")
     tracked = any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{table}"))
     if partition_columns and tracked:
         spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")

@@ -1,4 +1,4 @@
-"""Warehouse tables: Parquet tables in the session catalog, partitioned by load day and bucketed on ``ad_id``,
+"""Warehouse tables: Parquet tables in the session catalog, partitioned by load day, bucketed and sorted on ``ad_id``,
 and staged CSV files with an explicit null marker and millisecond times."""
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
 from adlake.sources.catalog import register_external_table
 
@@ -26,10 +26,10 @@ def buckets_for(largest_day: int) -> int:
     return max(1, -(-largest_day // ROWS_PER_BUCKET))
 
 
-def ensure_table(spark: SparkSession, database: str, name: str, schema: StructType, location: str, buckets: int) -> tuple[str, int]:
+def ensure_table(spark: SparkSession, database: str, name: str, schema: StructType, location: str, buckets: int) -> str:
     """Create ``database.name`` over ``location``, partitioned by load day and bucketed on ``ad_id``, unless it is there.
 
-    Returns the table's full name and its number of buckets, which an existing table keeps.
+    Returns the table's full name.  An existing table keeps its number of buckets.
 
     A table of that name over another folder belongs to someone else and is never repointed.
     """
@@ -38,24 +38,25 @@ def ensure_table(spark: SparkSession, database: str, name: str, schema: StructTy
         there = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()}
         if there.get("Location", "").split(":", 1)[-1].strip("/") != location.split(":", 1)[-1].strip("/"):
             raise RuntimeError(f"{full} exists over another folder than {location}")
-        return full, int(there.get("Num Buckets", buckets))
+        return full
     columns = StructType([*schema.fields, StructField(LOAD_DAY, DateType())])
     # The folder must be there for its partitions to be listed; appending no rows creates it or leaves it as it is.
     spark.createDataFrame([], columns).write.mode("append").partitionBy(LOAD_DAY).parquet(location)
-    return register_external_table(spark, database, name, columns, "parquet", location, [LOAD_DAY], buckets=(buckets, "ad_id")), buckets
+    return register_external_table(spark, database, name, columns, "parquet", location, [LOAD_DAY],
+                                   buckets=(buckets, "ad_id"), compression="zstd")
 
 
-def replace_days(df: DataFrame, table: str, buckets: int) -> None:
+def replace_days(df: DataFrame, table: str) -> None:
     """Write rows that end with their load day; a day loaded before is replaced, other days stay.
 
-    Rows are gathered by day and bucket first, which keeps files few; adaptive execution splits a crowded bucket.
+    Every task writes the rows it reads, one file for each day and bucket among them, so nothing is shuffled.  Lake and raw
+    files hold the arrivals of a short time, so few of them have rows of one day.
     """
     spark, mode = df.sparkSession, "spark.sql.sources.partitionOverwriteMode"
     old = spark.conf.get(mode)
-    gathered = df.withColumn("_bucket", F.pmod(F.hash("ad_id"), F.lit(buckets))).hint("rebalance", LOAD_DAY, "_bucket").drop("_bucket")
     spark.conf.set(mode, "dynamic")
     try:
-        gathered.write.insertInto(table, overwrite=True)
+        df.write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(mode, old)
 
@@ -89,13 +90,13 @@ def _as_it_was(text: Column) -> Column:
 
 
 def write_staged_csv(df: DataFrame, path: str, partition: str | None = None) -> None:
-    """Overwrite a positional CSV stage (no header, ``\\N`` for null, millisecond times).
+    """Overwrite a positional CSV stage (gzip, no header, ``\\N`` for null, millisecond times).
 
     Texts keep their outer white space.  Line breaks, backslashes and percent signs are written as ``%0A`` and
     the like, so a row fills one line and no text equals the null marker.
     """
     w = _texts(df, _one_line, partition).write.mode("overwrite").options(
-        nullValue=NULL_MARK, timestampFormat=TIME_FORMAT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        nullValue=NULL_MARK, timestampFormat=TIME_FORMAT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, compression="gzip")
     if partition:
         w = w.partitionBy(partition)
     w.csv(path)
@@ -103,7 +104,9 @@ def write_staged_csv(df: DataFrame, path: str, partition: str | None = None) ->
 
 def read_staged_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of a CSV stage, their texts as they were before staging."""
-    staged = spark.read.schema(schema).options(
-        nullValue=NULL_MARK, timestampFormat=TIME_FORMAT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-        mode="PERMISSIVE").csv(path)
-    return _texts(staged, _as_it_was)
+    times = [f.name for f in schema.fields if isinstance(f.dataType, TimestampType)]
+    as_text = StructType([StructField(f.name, StringType()) if f.name in times else f for f in schema.fields])
+    staged = spark.read.schema(as_text).options(
+        nullValue=NULL_MARK, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, mode="PERMISSIVE").csv(path)
+    # A cast reads a time several times faster than the CSV reader does with a format.
+    return _texts(staged.withColumns({name: F.col(name).try_cast("timestamp") for name in times}), _as_it_was)
