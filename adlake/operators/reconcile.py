@@ -7,25 +7,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlake.functions.ids import pack_texts, unpacked
+
 
 def multiset_counts(sides: dict[str, DataFrame], columns: list[str]) -> DataFrame:
     """Per distinct row of ``columns``: its count on every side, keeping rows whose counts differ.
 
-    Each side is tallied (combined map-side) and the tallies are unioned and
-    pivoted by one aggregation, so duplicates show as unequal counts.
+    The sides are unioned and counted by one aggregation over packed texts, so
+    every row is shuffled once and duplicates show as unequal counts.
     """
-    tallies = [
-        df.select(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).withColumn("_side", F.lit(name))
-        for name, df in sides.items()
-    ]
-    both = reduce(DataFrame.unionByName, tallies)
-    counts = both.groupBy(*columns).agg(
-        *[F.coalesce(F.sum(F.when(F.col("_side") == n, F.col("_n"))), F.lit(0)).cast("bigint").alias(f"{n}_count")
-          for n in sides]
-    )
+    rows = reduce(DataFrame.unionByName, [pack_texts(df.select(*columns)).withColumn("_side", F.lit(name)) for name, df in sides.items()])
+    counts = rows.groupBy(*columns).agg(*[F.count_if(F.col("_side") == n).alias(f"{n}_count") for n in sides])
     names = [f"{n}_count" for n in sides]
     differs = reduce(lambda a, b: a | b, [F.col(names[0]) != F.col(n) for n in names[1:]])
-    return counts.where(differs)
+    texts = {n for n, t in next(iter(sides.values())).select(*columns).dtypes if t == "string"}
+    return counts.where(differs).select(*[unpacked(c).alias(c) if c in texts else F.col(c) for c in columns], *names)
 
 
 def first_deliveries(rows: DataFrame, arrived_at: str = "arrived_at") -> DataFrame:
