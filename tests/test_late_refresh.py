@@ -40,3 +40,22 @@ def test_no_rows_change_nothing(spark):
     lake = "impression_id string, ad_id string, occurred_at timestamp, arrival_day date"
     none = spark.createDataFrame([], lake)
     assert traffic_changes(none, none, D1).count() == 0
+
+
+def test_days_refreshed_together_log_the_same(spark):
+    noon = lambda d: dt.datetime.combine(d, dt.time(12))
+    # Made-up events: i is shown on two days and clicked late; the click on j has no readable time; k is shown twice.
+    impressions = [("i", "A", "2026-06-28 10:00:00", noon(D1)), ("i", "A", "2026-06-29 10:00:00", noon(D3)), (None, "A", "2026-06-28 10:00:00", noon(D2)),
+                   ("j", "A", "2026-06-28 11:00:00", noon(D2)), ("k", "B", "2026-06-28 11:00:00", noon(D1)), ("k", "B", "2026-06-28 11:00:00", noon(D3))]
+    clicks = [("i", "c", "A", "2026-06-28 10:01:00", noon(D2)), ("j", "d", "A", "no time", noon(D3)), ("k", "e", "B", "2026-06-28 12:00:00", noon(D2))]
+    logs = []
+    for together in (True, False):
+        paths = LakePaths(run_folder(spark, "test-refresh-days"))
+        _land(spark, paths, "impressions", impressions)
+        _land(spark, paths, "clicks", clicks)
+        for days in [[D1, D2, D3]] if together else [[D1], [D2], [D3]]:
+            late_refresh.refresh_days(spark, paths, days)
+        logs.append(sorted(tuple(r) for r in late_refresh.change_log(spark, paths).collect()))
+    assert logs[0] == logs[1]
+    assert logs[0] == [(D1, "A", "2026-06-28", 0, 0, 1, 0), (D1, "B", "2026-06-28", 0, 0, 1, 0), (D2, "A", "2026-06-28", 1, 0, 2, 1),
+                       (D2, "B", "2026-06-28", 1, 0, 0, 1), (D3, "A", "2026-06-29", 0, 0, 0, 1), (D3, "B", "2026-06-28", 0, 1, 0, 2)]
