@@ -15,6 +15,8 @@ from adlake.sources.catalog import register_external_table
 LOAD_DAY = "load_day"
 #: Rows that one bucket of a day should hold at most: some hundred megabytes of Parquet.
 ROWS_PER_BUCKET = 4_000_000
+#: Rows that make a write task worth while: smaller loads use fewer tasks, which keeps their files few.
+ROWS_PER_TASK = 250_000
 NULL_MARK = "\\N"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 # How a stage writes characters that a CSV line can't hold as they are; in this order, and read back in reverse.
@@ -46,8 +48,8 @@ def ensure_table(spark: SparkSession, database: str, name: str, schema: StructTy
                                    buckets=(buckets, "ad_id"), compression="zstd")
 
 
-def replace_days(df: DataFrame, table: str) -> None:
-    """Write rows that end with their load day; a day loaded before is replaced, other days stay.
+def replace_days(df: DataFrame, table: str, rows: int) -> None:
+    """Write so many ``rows`` that end with their load day; a day loaded before is replaced, other days stay.
 
     Every task writes the rows it reads, one file for each day and bucket among them, so nothing is shuffled.  Lake and raw
     files hold the arrivals of a short time, so few of them have rows of one day.
@@ -56,7 +58,7 @@ def replace_days(df: DataFrame, table: str) -> None:
     old = spark.conf.get(mode)
     spark.conf.set(mode, "dynamic")
     try:
-        df.write.insertInto(table, overwrite=True)
+        df.coalesce(max(1, -(-rows // ROWS_PER_TASK))).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(mode, old)
 
