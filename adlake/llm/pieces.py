@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import functools
+import os
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
 _CUTS = regex.compile(r"(?<=\S) (?=\S)")
+#: Pieces tokenized as one text: a call costs about as much as a few words.
+_JOINED = 50
+#: A space and Latin letters, which may end in a comma or full stop.
+_WORD = regex.compile(r" [A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+[,.]?").fullmatch
 
 
 class PieceCache:
@@ -22,25 +32,87 @@ class PieceCache:
         self._forget()
 
     def _forget(self) -> None:
-        self.pieces: dict[str | tuple[str], int] = {}
+        self.pieces: dict[str, int] = {}
         self.starts, self.ids = np.zeros(1, dtype=np.int64), np.empty(0, dtype=np.int32)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each text."""
         if len(self.pieces) > self.kept:
             self._forget()
-        known, pieces, codes, counts = len(self.pieces), self.pieces, [], []
-        for text in texts:
-            first, *rest = _CUTS.split(text) if "  " in text else text.split(" ")
-            codes.append(pieces.setdefault((first,), len(pieces)))  # a piece in a tuple has no space before it
-            codes += [pieces.setdefault(piece, len(pieces)) for piece in rest]
-            counts.append(1 + len(rest))
+        known, pieces = len(self.pieces), self.pieces
+        words, ends = cut(texts)
+        coded = words.dictionary_encode()
+        # every piece has its space before it, but for the first of a text
+        places = np.array([pieces.setdefault(f" {w}", len(pieces)) for w in listed(coded.dictionary)], dtype=np.int64)
+        codes, firsts = places[coded.indices.to_numpy()], ends[:-1]
+        codes[firsts] = [pieces.setdefault(w, len(pieces)) for w in listed(words.take(pa.array(firsts)))]
         if len(pieces) > known:
-            ids, starts = self.encode_pieces([p[0] if isinstance(p, tuple) else f" {p}" for p in list(pieces)[known:]])
+            ids, starts = self.encode_pieces(list(pieces)[known:])
             self.starts = np.concatenate([self.starts, self.starts[-1] + starts[1:]])
             self.ids = np.concatenate([self.ids, ids])
-        ids, sizes = gathered(self.ids, self.starts, np.array(codes, dtype=np.int64))
-        return ids, np.add.reduceat(sizes, np.cumsum([0, *counts[:-1]])) if texts else sizes
+        ids, sizes = gathered(self.ids, self.starts, codes)
+        return ids, np.add.reduceat(sizes, firsts) if texts else sizes
+
+
+def listed(texts: pa.Array) -> list[str]:
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
+def cut(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all texts in a row, without the spaces between them, and where each text's pieces start, with a last end."""
+    column = pa.array(texts, pa.large_string())
+    pieces = pc.split_pattern(column, " ")
+    wide = np.flatnonzero(pc.match_substring_regex(column, "^ |  | $").to_numpy(zero_copy_only=False))
+    if len(wide):  # spaces beside other spaces or at an end are no cuts
+        order = np.arange(len(texts))
+        order[wide] = len(texts) + np.arange(len(wide))
+        pieces = pa.concat_arrays([pieces, pa.array([_CUTS.split(texts[i]) for i in wide], pieces.type)]).take(pa.array(order))
+    return pieces.flatten(), np.concatenate([[0], np.cumsum(pc.list_value_length(pieces).to_numpy())]).astype(np.int64)
+
+
+@functools.cache
+def byte_tokenizer(path: str) -> tuple[Tokenizer, np.ndarray]:
+    """A byte-level BPE tokenizer and the number of bytes of each id; special tokens in a text are ordinary text."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker for each core
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return tokenizer, np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
+
+
+@functools.cache
+def letter_tokenizer(path: str) -> tuple[Tokenizer, dict[int, str]]:
+    """The same model for words of Latin letters in byte-level form, and what their other letters than A to Z are written as.
+
+    Such a word is never cut before its pairs are merged, so the far slower search for cuts can be left out.
+    """
+    tokenizer, form = Tokenizer(byte_tokenizer(path)[0].model), ByteLevel(add_prefix_space=False)
+    tokenizer.pre_tokenizer = WhitespaceSplit()
+    return tokenizer, {i: form.pre_tokenize_str(chr(i))[0][0] for i in range(0xC0, 0x250)}
+
+
+def byte_level_ids(path: str, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all pieces in a row, and where each piece's ids start, with a last end.
+
+    Pieces that may follow each other in a text are tokenized together and told apart by their bytes.
+    """
+    tokenizer, lengths = byte_tokenizer(path)
+    letters, written = letter_tokenizer(path)
+    kinds: tuple[list[int], ...] = ([], [], [])
+    for i, piece in enumerate(pieces):
+        # the second kind can be joined: a single space begins each piece, and there is no more space where two meet
+        kinds[0 if _WORD(piece) else 1 if piece[:1] == " " and piece[1:] and piece[1:] == piece[1:].strip() else 2].append(i)
+    texts = ["".join([pieces[i] for i in kinds[0][j:j + _JOINED]]) for j in range(0, len(kinds[0]), _JOINED)]
+    plain = [(t if t.isascii() else t.translate(written)).replace(" ", " \u0120").replace(",", " ,").replace(".", " .") for t in texts]
+    others = ["".join([pieces[i] for i in kinds[1][j:j + _JOINED]]) for j in range(0, len(kinds[1]), _JOINED)]
+    found = [np.array(e.ids, dtype=np.int32) for e in (
+        *letters.encode_batch_fast(plain, add_special_tokens=False),
+        *tokenizer.encode_batch_fast(others + [pieces[i] for i in kinds[2]], add_special_tokens=False))]
+    ids = np.concatenate([*found, np.empty(0, dtype=np.int32)])
+    order = np.array([*kinds[0], *kinds[1], *kinds[2]], dtype=np.int64)
+    sizes = np.array([len(p) if p.isascii() else len(p.encode()) for p in pieces], dtype=np.int64)
+    starts = np.searchsorted(np.cumsum(lengths[ids]), np.concatenate([[0], np.cumsum(sizes[order])]), side="right")
+    ids, sizes = gathered(ids, starts, np.argsort(order))
+    return ids, np.concatenate([[0], np.cumsum(sizes)])
 
 
 def gathered(values: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,10 +7,12 @@ whole documents in order:
 - ``doc_ids``, ``sizes``: the documents and the number of ids of each, the end id included
 - ``block_ids``: ids in each block; the last block is filled up with zeros
 - ``blocks``, ``checks``: the range-coded blocks and the CRC-32 of each
+- ``counts``, ``counts_check``: how often the chunk holds each id, compressed, which all its blocks are coded by, and the CRC-32
 """
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -20,17 +22,17 @@ import pandas as pd
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from adlake.llm import rangecoder
 from adlake.llm.frames import read_corpus
-from adlake.llm.pieces import PieceCache
+from adlake.llm.pieces import PieceCache, byte_level_ids
 from adlake.session import run_folder
 
 END_ID = 0
 #: Ids gathered in a chunk before it is coded, and characters tokenized at once.
-CHUNK_IDS, BATCH_CHARS = 4_000_000, 2_000_000
-SCHEMA = ("shard int, first long, doc_ids array<long>, sizes array<long>, block_ids int, blocks array<binary>, checks array<long>")
+CHUNK_IDS, BATCH_CHARS = 4_000_000, 4_000_000
+SCHEMA = ("shard int, first long, doc_ids array<long>, sizes array<long>, block_ids int, blocks array<binary>, checks array<long>, "
+          "counts binary, counts_check long")
 
 _caches: dict[str, PieceCache] = {}
 
@@ -38,24 +40,17 @@ _caches: dict[str, PieceCache] = {}
 def tokenizer_cache(path: str) -> PieceCache:
     """This worker's tokenizer for a byte-level BPE file; special tokens in a text are ordinary text."""
     if path not in _caches:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker for each core
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-
-        def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            found = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-            return np.array([i for ids in found for i in ids], dtype=np.int32), np.cumsum([0, *map(len, found)])
-
-        _caches[path] = PieceCache(encode)
+        _caches[path] = PieceCache(functools.partial(byte_level_ids, path))
     return _caches[path]
 
 
-def coded(ids: np.ndarray) -> tuple[int, list[bytes]]:
-    """Ids per block and the coded blocks: long blocks compress better, but enough of them must run side by side."""
-    length = min(rangecoder.LONGEST, max(64, len(ids) // 512))
+def coded(ids: np.ndarray) -> tuple[int, bytes, list[bytes]]:
+    """Ids per block, the counts of single ids, and the coded blocks: long ones compress better, but enough must run side by side."""
+    length = min(rangecoder.LONGEST, max(64, len(ids) // 4096))
     rows = np.zeros((-(-len(ids) // length), length), dtype=np.int32)
     rows.reshape(-1)[:len(ids)] = ids
-    return length, rangecoder.encode(rows)
+    counts = rangecoder.short_counts(rows)
+    return length, zlib.compress(counts), rangecoder.encode(rows, rangecoder.shares(counts))
 
 
 def write_tokens(docs: DataFrame, tokenizer_file: str, path: str) -> None:
@@ -72,9 +67,10 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str) -> None:
         doc_ids, sizes, parts, held = [], [], [], 0
 
         def chunk() -> pd.DataFrame:
-            length, blocks = coded(np.concatenate(parts))
+            length, counts, blocks = coded(np.concatenate(parts))
             return pd.DataFrame({"shard": [shard], "first": [first], "doc_ids": [doc_ids], "sizes": [sizes], "block_ids": [length],
-                                 "blocks": [blocks], "checks": [[zlib.crc32(b) for b in blocks]]})
+                                 "blocks": [blocks], "checks": [[zlib.crc32(b) for b in blocks]],
+                                 "counts": [counts], "counts_check": [zlib.crc32(counts)]})
 
         for rows in batches:
             texts = rows["text"].fillna("")
@@ -113,7 +109,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 broken = [i for i, (b, c) in enumerate(zip(row.blocks, row.checks)) if zlib.crc32(b) != c]
                 if broken:
                     raise ValueError(f"shard {row.shard}, ids from {row.first}: blocks {broken} are damaged")
-                ids = rangecoder.decode(list(row.blocks), row.block_ids).astype("<u4").reshape(-1)
+                if zlib.crc32(row.counts) != row.counts_check:
+                    raise ValueError(f"shard {row.shard}, ids from {row.first}: counts are damaged")
+                starts_of_ids = rangecoder.shares(zlib.decompress(row.counts))
+                ids = rangecoder.decode(list(row.blocks), row.block_ids, starts_of_ids).astype("<u4").reshape(-1)
                 ends = np.cumsum(row.sizes)
                 yield pd.DataFrame({"doc_id": pd.array(row.doc_ids, dtype="Int64"), "start": starts[row.shard] + row.first + ends - row.sizes,
                                     "n_tokens": row.sizes, "ids": [ids[e - n:e].tobytes() for e, n in zip(ends, row.sizes)]})
