@@ -11,8 +11,8 @@ import functools
 import hashlib
 import os
 import re
-from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,28 +20,18 @@ import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from adlake.llm.frames import checkpointed, read_corpus
+from adlake.llm.pieces import byte_level_ids, byte_tokenizer, cut, listed
 
 #: Characters of text whose words are looked up together.
 CHUNK_CHARS = 10_000_000
 #: Words tokenized at once.
 BATCH_WORDS = 20_000
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-_CUT = re.compile(r"(?<=\S) (?=\S)")
 _BYTE = re.compile(r"<0x[0-9A-F]{2}>")
 
 
-@functools.cache
-def byte_tokenizer(path: str) -> tuple[Tokenizer, np.ndarray]:
-    """A byte-level BPE tokenizer and the number of bytes of each id; special tokens in a text are ordinary text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker for each core
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer, np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
-
-
 @functools.cache
 def piece_tokenizer(path: str) -> tuple[sentencepiece.SentencePieceProcessor, np.ndarray]:
     """A sentence-piece model and the number of bytes of each id, where its space mark stands for a space."""
@@ -50,33 +40,33 @@ def piece_tokenizer(path: str) -> tuple[sentencepiece.SentencePieceProcessor, np
     return model, np.array([1 if _BYTE.fullmatch(p) else len(p.replace("▁", " ").encode()) for p in pieces])
 
 
-def words_of(text: str) -> list[str]:
-    """A text cut at single spaces between other characters."""
-    return _CUT.split(text) if "  " in text or text[:1] == " " or text[-1:] == " " else text.split(" ")
-
-
 def kept_whole(text: str, model: sentencepiece.SentencePieceProcessor) -> bool:
     """Whether the model gives back a text, and the space it adds, byte for byte; false for a text without characters."""
     return bool(text) and model.normalize(text).replace("▁", " ") == f" {text}"
 
 
-def token_rows(words: list[str], encode: Callable[[list[str]], Iterable[list[int]]], lengths: np.ndarray) -> pd.DataFrame:
+def token_rows(words: list[str], encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], lengths: np.ndarray) -> pd.DataFrame:
     """One row per token: its word, id, and the bytes it covers, counted through all words."""
-    ids, sizes = array("q"), array("q")
+    ids, sizes = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
     for start in range(0, len(words), BATCH_WORDS):
-        for own in encode(words[start:start + BATCH_WORDS]):
-            ids.extend(own)
-            sizes.append(len(own))
-    flat = np.array(ids, dtype=np.int64)
+        own, starts = encode(words[start:start + BATCH_WORDS])
+        ids.append(own.astype(np.int64))
+        sizes.append(np.diff(starts))
+    flat = np.concatenate(ids)
     end = np.cumsum(lengths[flat])
-    return pd.DataFrame({"word": np.repeat(np.arange(len(words)), np.array(sizes, dtype=np.int64)), "at": end - lengths[flat], "end": end, "id": flat})
+    return pd.DataFrame({"word": np.repeat(np.arange(len(words)), np.concatenate(sizes)), "at": end - lengths[flat], "end": end, "id": flat})
 
 
 def tokenized(words: list[str], byte_file: str, piece_file: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The tokens of both tokenizers for each word with a space before it."""
-    (first, sizes_a), (second, sizes_b) = byte_tokenizer(byte_file), piece_tokenizer(piece_file)
-    spaced = lambda part: (e.ids for e in first.encode_batch_fast([f" {w}" for w in part], add_special_tokens=False))
-    return token_rows(words, spaced, sizes_a), token_rows(words, lambda part: second.encode(part, num_threads=1), sizes_b)
+    second, sizes = piece_tokenizer(piece_file)
+
+    def pieces(part: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = second.encode(part, num_threads=1)
+        return np.fromiter(chain.from_iterable(found), dtype=np.int64), np.cumsum([0, *map(len, found)])
+
+    return (token_rows(words, lambda part: byte_level_ids(byte_file, [f" {w}" for w in part]), byte_tokenizer(byte_file)[1]),
+            token_rows(words, pieces, sizes))
 
 
 def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -125,18 +115,20 @@ def aligned_documents(docs: DataFrame, byte_file: str, piece_file: str, chunk_ch
     dealt = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
 
-    def split(rows: pd.DataFrame) -> tuple[list[array], int, pd.DataFrame, pd.DataFrame]:
+    def split(rows: pd.DataFrame) -> tuple[list[np.ndarray], int, pd.DataFrame, pd.DataFrame]:
         """The places of each text's words among the distinct ones, the number of these, and their tokens."""
         files = [SparkFiles.get(name) for name in names]
-        model, place = piece_tokenizer(files[1])[0], {}
-        at = [array("q", [place.setdefault(w, len(place)) for w in words_of(t)] if kept_whole(t, model) else []) for t in rows["text"]]
-        return at, len(place), *tokenized(list(place), *files)
+        model = piece_tokenizer(files[1])[0]
+        kept = np.array([kept_whole(t, model) for t in rows["text"]], dtype=bool)
+        words, starts = cut(rows["text"][kept].tolist())
+        found = words.dictionary_encode()
+        own, at = iter(np.split(found.indices.to_numpy(), starts[1:-1])), np.empty(0, dtype=np.int32)
+        distinct = listed(found.dictionary)
+        return [next(own) if k else at for k in kept], len(distinct), *tokenized(distinct, *files)
 
     def count(rows: pd.DataFrame) -> pd.DataFrame:
         at, words, a, b = split(rows)
-        times = np.zeros(words, dtype=np.int64)
-        for own in at:
-            np.add.at(times, own, 1)
+        times = np.bincount(np.concatenate(at), minlength=words)
         word, link = overlaps(a, b)
         found = pd.DataFrame({"pair": link, "n": times[word]}).groupby("pair", as_index=False).sum()
         return found.assign(chunk=rows["chunk"].iloc[0])
@@ -149,7 +141,7 @@ def aligned_documents(docs: DataFrame, byte_file: str, piece_file: str, chunk_ch
         sizes, texts = groups(a, b, words)
         counts = np.stack([np.bincount(a["word"], minlength=words), np.bincount(b["word"], minlength=words), sizes,
                            np.bincount(word, minlength=words), *(summed(word, known[c].to_numpy()[of_link], words) for c in ("best", "n"))], axis=1)
-        out = [(*counts[own].sum(axis=0).tolist(), hashlib.sha256(";".join([texts[i] for i in own]).encode()).hexdigest() if own else "") for own in at]
+        out = [(*counts[own].sum(axis=0).tolist(), hashlib.sha256(";".join([texts[i] for i in own.tolist()]).encode()).hexdigest() if len(own) else "") for own in at]
         return pd.concat([rows[["doc_id"]].reset_index(drop=True), pd.DataFrame(out, columns=[*COUNTS, "groups_sha256"])], axis=1)
 
     found = checkpointed(dealt.groupBy("chunk").applyInPandas(count, "chunk long, pair long, n long"))
