@@ -20,28 +20,37 @@ from adlake.plans.lake_jobs import LakePaths, build_lake
 from adlake.sources.lake import read_advertising, read_lake
 
 
-def month_rows(spark: SparkSession, paths: LakePaths, year: int, month: int) -> DataFrame:
-    """Advertising rows whose impression falls in the UTC month, stamped with it."""
-    first_year, first_month = (year, month - 1) if month > 1 else (year - 1, 12)
-    arrived_since = (F.col("year") > first_year) | ((F.col("year") == first_year) & (F.col("month") >= first_month))
+def month_rows(spark: SparkSession, paths: LakePaths, months: list[tuple[int, int]]) -> DataFrame:
+    """Advertising rows whose impression falls in one of the UTC ``months``, stamped with it."""
+    numbers = sorted({year * 12 + month for year, month in months})
+    first_year, first_month = divmod(numbers[0] - 2, 12)
+    arrived_since = (F.col("year") > first_year) | ((F.col("year") == first_year) & (F.col("month") >= first_month + 1))
+    shown = F.year("occurred_at") * 12 + F.month("occurred_at")
     imp = read_lake(spark, paths.lake("impressions"), "impressions").where(
-        arrived_since & (F.col("occurred_at") >= month_start(year, month)) & (F.col("occurred_at") < month_start(year, month + 1))
+        arrived_since & (F.col("occurred_at") >= month_start(*min(months))) & (F.col("occurred_at") < month_start(max(months)[0], max(months)[1] + 1))
+        & shown.isin(numbers) & (F.col("year") * 12 + F.col("month") >= shown - 1)
     )
     clk = read_lake(spark, paths.lake("clicks"), "clicks")
     return attribute_clicks(imp, clk).select(
-        "ad_id", "impression_at", "click_at", F.lit(year).alias("year"), F.lit(month).alias("month")
+        "ad_id", "impression_at", "click_at", F.year("impression_at").alias("year"), F.month("impression_at").alias("month")
     )
 
 
+def rebuild_months(spark: SparkSession, paths: LakePaths, months: list[tuple[int, int]]) -> None:
+    """Replace the advertising partitions of ``months``; other months stay.  All lake clicks are shuffled once for all of them."""
+    if months:
+        (
+            month_rows(spark, paths, months)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year", "month")
+            .orc(paths.advertising)
+        )
+
+
 def rebuild_month(spark: SparkSession, paths: LakePaths, year: int, month: int) -> None:
     """Replace the advertising partition of one month; other months stay."""
-    (
-        month_rows(spark, paths, year, month)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month")
-        .orc(paths.advertising)
-    )
+    rebuild_months(spark, paths, [(year, month)])
 
 
 def append_all_history(spark: SparkSession, paths: LakePaths, year: int, month: int) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from adlake.operators.reconcile import first_deliveries
 from adlake.operators.traffic import ad_traffic
-from adlake.plans.advertising import impression_months, rebuild_month
+from adlake.plans.advertising import impression_months, rebuild_months
 from adlake.plans.inputs import raw_rows
 from adlake.plans.lake_jobs import LakePaths, etl_incremental, land_raw
 from adlake.schemas import KINDS, RAW_PARTITIONS
@@ -56,8 +56,7 @@ def switch_version(spark: SparkSession, paths: LakePaths) -> None:
 
 
 def rebuild_advertising(spark: SparkSession, paths: LakePaths) -> None:
-    for year, month in impression_months(spark, paths):
-        rebuild_month(spark, paths, year, month)
+    rebuild_months(spark, paths, impression_months(spark, paths))
 
 
 def remove_repeated_deliveries(spark: SparkSession, paths: LakePaths) -> LakePaths:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from adlake.operators.serving import traffic_pages, upsert_by_key
 from adlake.operators.traffic import ad_traffic, day_slice
-from adlake.plans.advertising import rebuild_month
+from adlake.plans.advertising import rebuild_months
 from adlake.plans.lake_jobs import LakePaths, build_lake
 from adlake.schemas import AD_TRAFFIC
 from adlake.session import cut_lineage
@@ -70,8 +70,7 @@ def upsert_days(spark: SparkSession, paths: LakePaths, days: list[dt.date]) -> D
 
 
 def rebuild_months_of(spark: SparkSession, paths: LakePaths, days: list[dt.date]) -> None:
-    for y, m in sorted({(d.year, d.month) for d in days}):
-        rebuild_month(spark, paths, y, m)
+    rebuild_months(spark, paths, sorted({(d.year, d.month) for d in days}))
 
 
 def lookups_after_load(spark: SparkSession, tables: str) -> DataFrame:
