@@ -7,14 +7,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlake.functions.ids import packed
 from adlake.operators.lake_mapping import to_lake
 from adlake.plans.capture_jobs import arrival_days, landed_events, run_capture
 from adlake.plans.lake_jobs import LakePaths, build_lake, etl_incremental
 from adlake.plans.serving_load import read_serving, rebuild_months_of, seed_serving, upsert_days
 from adlake.schemas import KINDS
+from adlake.session import bounded_broadcast
 from adlake.sources.lake import read_lake
 from adlake.sources.tables import read_table
 
+MAX_BROADCAST_CLICKS = 200_000
+
 
 def replayed_rows(spark: SparkSession, paths: LakePaths, requests: DataFrame, kind: str) -> DataFrame:
     """Lake form of the events that raw storage holds from ``requests``."""
@@ -24,10 +28,12 @@ def replayed_rows(spark: SparkSession, paths: LakePaths, requests: DataFrame, ki
 
 def affected_days(spark: SparkSession, paths: LakePaths, requests: DataFrame) -> list[dt.date]:
     """Days of the impressions that were replayed or clicked in ``requests``; their number is bounded by the calendar."""
-    clicked = read_lake(spark, paths.lake("impressions"), "impressions").join(
-        replayed_rows(spark, paths, requests, "clicks").select("ad_id", "impression_id"), ["ad_id", "impression_id"], "left_semi")
-    shown = replayed_rows(spark, paths, requests, "impressions").select("occurred_at").union(clicked.select("occurred_at"))
-    days = shown.select(F.to_date("occurred_at").alias("day")).where(F.col("day").isNotNull()).distinct()
+    keys, day = [packed(k).alias(k) for k in ("ad_id", "impression_id")], F.to_date("occurred_at").alias("day")
+    # few clicks are sent to all impressions; for many, both sides are shuffled, and packed IDs take half the room
+    answers = bounded_broadcast(replayed_rows(spark, paths, requests, "clicks").select(*keys), MAX_BROADCAST_CLICKS)
+    clicked = read_lake(spark, paths.lake("impressions"), "impressions").select(*keys, day).join(answers, ["ad_id", "impression_id"], "left_semi")
+    shown = replayed_rows(spark, paths, requests, "impressions").select(day).union(clicked.select("day"))
+    days = shown.where(F.col("day").isNotNull()).distinct()
     return sorted(row.day for row in days.collect())
 
 
