@@ -30,7 +30,7 @@ from adlake.session import run_folder
 
 END_ID = 0
 #: Ids gathered in a chunk before it is coded, and characters tokenized at once.
-CHUNK_IDS, BATCH_CHARS = 4_000_000, 4_000_000
+CHUNK_IDS, BATCH_CHARS = 4_000_000, 10_000_000
 SCHEMA = ("shard int, first long, doc_ids array<long>, sizes array<long>, block_ids int, blocks array<binary>, checks array<long>, "
           "counts binary, counts_check long")
 
