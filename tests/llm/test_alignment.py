@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from adlake.llm import alignment
+from adlake.llm import alignment, pieces
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
@@ -68,3 +68,19 @@ def test_tables_without_tokens(spark):
     assert alignment.aligned_documents(empty, *FILES).collect() == []
     blank = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert sorted(map(tuple, alignment.aligned_documents(blank, *FILES).collect())) == [(1, *[0] * 6, ""), (2, *[0] * 6, "")]
+
+
+def test_line_breaks_between_words_need_no_search_for_cuts(monkeypatch):
+    handed, real = [], pieces.byte_tokenizer(FILES[0])
+    pieces.letter_tokenizer(FILES[0])
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            handed.extend(texts)
+            return real[0].encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(pieces, "byte_tokenizer", lambda path: (Counted(), real[1]))
+    first, _ = alignment.tokenized(["end.\nThen", "one\ntwo,"], *FILES)
+    assert handed == []
+    assert [first["id"][first["word"] == i].tolist() for i in range(2)] == [
+        real[0].encode(w, add_special_tokens=False).ids for w in (" end.\nThen", " one\ntwo,")]
